@@ -78,8 +78,11 @@ def clean_quotes(presupuestos: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 def clean_professionals(profesionales: DataFrame) -> DataFrame:
     """Staff rows numbered 1..n by untrimmed name (byte order), names and specialities trimmed."""
+    # Rows with the same untrimmed name may take either number; the speciality
+    # breaks the tie so that reruns number them the same way.
+    order = [F.col("nombre_profesional").asc_nulls_last(), F.col("especialidad").asc_nulls_last()]
     numbered = with_dense_id(profesionales.select("nombre_profesional", "especialidad"),
-                             "id_profesional", order=[F.col("nombre_profesional").asc_nulls_last()])
+                             "id_profesional", order=order)
     return numbered.select(
         "id_profesional",
         F.trim("nombre_profesional").alias("nombre_profesional"),
