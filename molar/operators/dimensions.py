@@ -45,6 +45,22 @@ def professional_winners(professionals: DataFrame) -> DataFrame:
                     F.trim("w.especialidad").alias("tipo_profesional")))
 
 
+def staff_surrogates(professionals_silver: DataFrame) -> DataFrame:
+    """Staff join key -> ``id_profesional_sk`` straight from the export.
+
+    Staff rows are numbered by (untrimmed name, speciality) and the lowest
+    number of each group wins, so the winners in that same order are the
+    dimension's key order: one numbering instead of two.
+    """
+    winners = (professionals_silver
+               .groupBy(F.lower(F.trim("nombre_profesional")).alias("staff_key"))
+               .agg(F.min(F.struct("nombre_profesional", "especialidad")).alias("w"))
+               .select("staff_key", F.col("w.nombre_profesional").alias("n"), F.col("w.especialidad").alias("e")))
+    numbered = with_dense_id(winners, "id_profesional_sk",
+                             order=[F.col("n").asc_nulls_last(), F.col("e").asc_nulls_last()])
+    return numbered.select("staff_key", "id_profesional_sk")
+
+
 def dim_professional(professionals: DataFrame) -> DataFrame:
     """Distinct staff (by lowercased trimmed name) with a dense key in ``id_profesional`` order."""
     winners = professional_winners(professionals).drop("staff_key")

@@ -34,7 +34,10 @@ def _fact_order(date_col: str, columns: list[str]) -> list:
 def _resolve(lines: DataFrame, dim_patient: DataFrame, dim_professional: DataFrame,
              dim_label: DataFrame) -> DataFrame:
     patients = dim_patient.select(F.col("nombre_paciente").alias("__pid"), "id_paciente_sk")
-    staff = dim_professional.select(F.lower("nombre_completo").alias("__staff"), "id_profesional_sk")
+    if "staff_key" in dim_professional.columns:
+        staff = dim_professional.select(F.col("staff_key").alias("__staff"), "id_profesional_sk")
+    else:
+        staff = dim_professional.select(F.lower("nombre_completo").alias("__staff"), "id_profesional_sk")
     labels = dim_label.where(F.col("tratamiento_raw").isNotNull()).select(
         F.col("tratamiento_raw").alias("__label"), "id_tratamiento_fact_sk")
     return (lines
@@ -47,7 +50,11 @@ def _resolve(lines: DataFrame, dim_patient: DataFrame, dim_professional: DataFra
 
 def fact_payments(payments: DataFrame, dim_patient: DataFrame, dim_professional: DataFrame,
                   dim_label: DataFrame) -> DataFrame:
-    """Positive payments with resolved keys, numbered by date then every gold column."""
+    """Positive payments with resolved keys, numbered by date then every gold column.
+
+    ``dim_professional`` is the staff dimension, or any table of
+    ``(staff_key, id_profesional_sk)`` such as :func:`staff_surrogates`.
+    """
     positive = payments.where(F.col("total_cobro") > 0)
     numbered = with_dense_id(positive, "id_fact", order=_fact_order("fecha_cobro", PAYMENT_COLUMNS))
     resolved = _resolve(numbered, dim_patient, dim_professional, dim_label)

@@ -1,16 +1,19 @@
 """Dense surrogate keys (1..n without gaps) that scale past one task.
 
 A ``row_number()`` over an unpartitioned window sends every row to one task.
-Instead the rows are range-partitioned by the sort key (a distributed sort),
-each row takes ``monotonically_increasing_id()`` (partition index in the high
-bits, position in the low 33 bits), the per-partition counts are turned into
-running offsets, and each row adds its partition's offset.  The offsets table
-has one row per partition, so broadcasting it is bounded by the partition
-count, not by the data.
-
-A sorted input is checkpointed to the shared checkpoint folder first, so the
-count pass and the numbering pass read the very same partitions even if an
-executor is lost or adaptive execution would split them differently.
+Instead the rows are range-partitioned by the sort key into a fixed number of
+partitions (``spark.sql.shuffle.partitions``) and sorted within each
+partition.  Each row takes ``monotonically_increasing_id()`` (partition index
+in the high bits, position in the low 33 bits), the per-partition counts are
+turned into running offsets, and each row adds its partition's offset.  The
+offsets table has one row per partition, so broadcasting it is bounded by the
+partition count, not by the data.
+
+Why the two passes agree: a range repartition with an explicit partition
+count is never coalesced or read locally by adaptive execution, both passes
+share one exchange (exchange reuse), and a lost partition is recomputed with
+the same range bounds and the same sort, so every row gets the same number.
+Rows equal under the order are interchangeable, so their ties do not matter.
 """
 
 from __future__ import annotations
@@ -20,26 +23,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molar.session import shared_dir
-
 _LOW_BITS = (1 << 33) - 1
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_dense_id(df: DataFrame, name: str, order: Sequence[Column] | None = None,
                   stable_input: bool = False) -> DataFrame:
-    """Add column ``name`` numbering the rows 1..n.
+    """Add column ``name`` numbering the rows 1..n, first in the result.
 
     ``order`` gives the numbering order; rows equal under it take consecutive
     numbers in either order.  Without ``order`` the numbering follows the
     input partitions; pass ``stable_input=True`` only when the input is a plain
-    scan (no shuffle), whose partitions are reproducible, to skip the checkpoint.
+    scan (no shuffle), whose partitions are reproducible.  Otherwise rows are
+    ordered by all their columns.
     """
-    spark = df.sparkSession
-    base = df.orderBy(*order) if order else df
+    if order is None and not stable_input:
+        order = [F.col(f"`{c}`").asc_nulls_last() for c in df.columns]
+    base = df
+    if order:
+        base = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
     tagged = base.withColumn("__mid", F.monotonically_increasing_id())
-    if order or not stable_input:
-        shared_dir(spark)
-        tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("__mid"), 33)
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,8 +53,3 @@ def with_dense_id(df: DataFrame, name: str, order: Sequence[Column] | None = Non
     numbered = tagged.join(F.broadcast(offsets), part == F.col("__part"), "inner")
     ident = (F.col("__off") + F.col("__mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("bigint")
     return numbered.select(ident.alias(name), *[F.col(f"`{c}`") for c in df.columns])
-
-
-def dense_rank_ids(df: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
-    """Number the rows of an already distinct table in ``order`` (see :func:`with_dense_id`)."""
-    return with_dense_id(df, name, order)

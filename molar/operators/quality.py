@@ -116,9 +116,11 @@ CONFLICT_COLUMNS = sorted(["fecha_nacimiento", "edad", "calle", "localidad", "cp
 
 def duplicate_patient_conflicts(patients: DataFrame) -> DataFrame:
     """Padded ids on two or more rows, with the attributes holding two or more distinct values."""
+    # Two or more distinct non-NULL values is exactly min <> max, which Spark
+    # aggregates partially before the shuffle (distinct counts would not).
     g = patients.groupBy("id_paciente").agg(
         F.count(F.lit(1)).alias("filas"),
-        *[F.count_distinct(c).alias(c) for c in CONFLICT_COLUMNS])
-    names = F.array_compact(F.array(*[F.when(F.col(c) >= 2, F.lit(c)) for c in CONFLICT_COLUMNS]))
+        *[(F.min(c) != F.max(c)).alias(c) for c in CONFLICT_COLUMNS])
+    names = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in CONFLICT_COLUMNS]))
     return (g.where(F.col("filas") >= 2)
             .select("id_paciente", F.col("filas").cast("bigint"), names.alias("columnas")))

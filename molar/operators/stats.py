@@ -118,9 +118,9 @@ def kernel_density(values: DataFrame, column: str = "ingreso", points: int = 500
     v = F.col(column).cast("double")
     st = values.where(v.isNotNull()).agg(
         F.count(v).alias("n"), F.min(v).alias("a"), F.max(v).alias("b"),
-        F.stddev_samp(v).alias("s"), F.count_distinct(v).alias("d")).first()
-    n, a, b, s, d = st["n"], st["a"], st["b"], st["s"], st["d"]
-    if not n or d is None or d < 2:
+        F.stddev_samp(v).alias("s")).first()
+    n, a, b, s = st["n"], st["a"], st["b"], st["s"]
+    if not n or a is None or a == b:
         return spark.createDataFrame([], schema)
     h = s * n ** (-1 / 5)
     grid = a + np.arange(points, dtype="float64") * (b - a) / (points - 1)

@@ -83,6 +83,11 @@ class Clinic:
     def dim_professional(self) -> DataFrame:
         return D.dim_professional(self.professionals)
 
+    @cached_property
+    def staff_surrogates(self) -> DataFrame:
+        """Staff join key -> dimension key, numbered once from the export."""
+        return D.staff_surrogates(self.silver("profesionales_silver"))
+
     @cached_property
     def dim_treatment(self) -> DataFrame:
         return D.dim_treatment(self.treatments)
@@ -102,11 +107,11 @@ class Clinic:
     # ------------------------------------------------------------ facts
     @cached_property
     def fact_invoices(self) -> DataFrame:
-        return FA.fact_invoices(self.invoices, self.dim_patient, self.dim_professional, self.dim_label)
+        return FA.fact_invoices(self.invoices, self.dim_patient, self.staff_surrogates, self.dim_label)
 
     @cached_property
     def fact_payments(self) -> DataFrame:
-        return FA.fact_payments(self.payments, self.dim_patient, self.dim_professional, self.dim_label)
+        return FA.fact_payments(self.payments, self.dim_patient, self.staff_surrogates, self.dim_label)
 
     # ------------------------------------------------------------ indicator inputs
     @cached_property

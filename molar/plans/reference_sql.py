@@ -289,7 +289,7 @@ FROM (SELECT 'id_paciente_sk' AS k, id_paciente_sk AS v FROM fi UNION ALL
       SELECT 'id_tratamiento_fact_sk', id_tratamiento_fact_sk FROM fi) GROUP BY k""")
 
 SQL["fact_ledger"] = _with(",\n".join([GOLD_INVOICES, GOLD_PAYMENTS, GOLD_QUOTES]), f"""
-SELECT CAST(row_number() OVER () AS BIGINT) AS id_hecho, * FROM (
+SELECT CAST(row_number() OVER (ORDER BY fecha_evento NULLS LAST, id_paciente NULLS LAST, id_tratamiento NULLS LAST, id_profesional NULLS LAST, id_factura_ref NULLS LAST, importe_facturado NULLS LAST, iva_facturado NULLS LAST, id_cobro_ref NULLS LAST, importe_cobrado NULLS LAST, pago_pendiente_actual NULLS LAST, metodo_pago NULLS LAST, id_presupuesto_ref NULLS LAST, monto_presupuestado NULLS LAST, estado_presupuesto NULLS LAST, es_enviado NULLS LAST, tipo_registro NULLS LAST) AS BIGINT) AS id_hecho, * FROM (
   SELECT fecha_factura AS fecha_evento, {_pad('id_paciente')} AS id_paciente, tratamiento AS id_tratamiento,
          profesional AS id_profesional, id_factura AS id_factura_ref, importe AS importe_facturado,
          importe_iva AS iva_facturado, CAST(NULL AS BIGINT) AS id_cobro_ref, 0.00::DECIMAL(18,2) AS importe_cobrado,
