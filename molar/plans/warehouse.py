@@ -77,7 +77,7 @@ def build_warehouse(spark: SparkSession, source: str, root: str, strict: bool =
         "tratamientos_gold": clean.clean_treatments(silver["tratamientos_silver"]),
         "pacientes_gold": clean.clean_patients(silver["pacientes_silver"]),
     }
-    written = {name: refresh.write(name, df) for name, df in gold.items()}
+    written = refresh.write_many(gold)
     dims = {
         "dim_paciente": D.dim_patient(written["pacientes_gold"]),
         "dim_profesional": D.dim_professional(written["profesionales_gold"]),
@@ -85,7 +85,7 @@ def build_warehouse(spark: SparkSession, source: str, root: str, strict: bool =
         "dim_tratamiento_fact": D.dim_treatment_label(written["facturas_gold"]),
         "dim_fecha": D.dim_calendar(spark, *calendar),
     }
-    written.update({name: refresh.write(name, df) for name, df in dims.items()})
+    written.update(refresh.write_many(dims))
     wd = {n: written[n] for n in DIMENSIONS}
     facts = {
         "fact_cobros": FA.fact_payments(written["cobros_gold"], wd["dim_paciente"],
@@ -93,8 +93,9 @@ def build_warehouse(spark: SparkSession, source: str, root: str, strict: bool =
         "fact_facturacion": FA.fact_invoices(written["facturas_gold"], wd["dim_paciente"],
                                              wd["dim_profesional"], wd["dim_tratamiento_fact"]),
     }
-    for name, df in facts.items():
-        written[name] = refresh.write(name, with_month(df), partition_by=["anio", "mes"]).drop("anio", "mes")
+    by_month = {name: ["anio", "mes"] for name in facts}
+    back = refresh.write_many({name: with_month(df) for name, df in facts.items()}, by_month)
+    written.update({name: df.drop("anio", "mes") for name, df in back.items()})
     pk, fk = key_audits(wd, {n: written[n] for n in FACTS})
     audit_rows = pk.unionByName(fk).collect()
     if strict and any(r["violations"] for r in audit_rows):
@@ -113,8 +114,9 @@ def publish_facts_by_month(spark: SparkSession, clinic: Clinic, root: str,
     """Write both facts partitioned by year and month; one row per partition written."""
     refresh = Refresh(spark, root, run_id)
     out = None
-    for name, fact in (("fact_cobros", clinic.fact_payments), ("fact_facturacion", clinic.fact_invoices)):
-        back = refresh.write(name, with_month(fact), partition_by=["anio", "mes"])
+    facts = {"fact_cobros": with_month(clinic.fact_payments), "fact_facturacion": with_month(clinic.fact_invoices)}
+    written = refresh.write_many(facts, {name: ["anio", "mes"] for name in facts})
+    for name, back in written.items():
         part = (back.groupBy("anio", "mes").agg(F.count(F.lit(1)).alias("filas"))
                 .select(F.lit(name).alias("tabla"), F.col("anio").cast("int"), F.col("mes").cast("int"),
                         F.col("filas").cast("bigint")))
@@ -193,7 +195,7 @@ def legacy_tables(clinic: Clinic, existing: dict[str, DataFrame] | None = None)
 def build_legacy(spark: SparkSession, clinic: Clinic, root: str, run_id: str | None = None) -> DataFrame:
     """Write the legacy tables and audit the ledger's patient and date references."""
     refresh = Refresh(spark, root, run_id)
-    written = {name: refresh.write(name, df) for name, df in legacy_tables(clinic).items()}
+    written = refresh.write_many(legacy_tables(clinic))
     ledger = written["fact_dental_global"]
     orphans = {
         "dim_paciente": Q.foreign_key_violations(ledger, "id_paciente", written["dim_paciente"],

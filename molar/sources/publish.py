@@ -92,6 +92,19 @@ class Refresh:
         self.tables[name] = path
         return self.spark.read.parquet(path)
 
+    def write_many(self, frames: dict[str, DataFrame],
+                   partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+        """Write independent tables as concurrent Spark jobs; returns them read back.
+
+        Spark schedules jobs submitted from several driver threads side by
+        side, so small tables do not wait for each other.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        parts = partition_by or {}
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
+            futures = {name: pool.submit(self.write, name, df, parts.get(name)) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def commit(self) -> str:
         """Make every table written so far visible at once."""
         seq = f"{time.time_ns():020d}"
