@@ -10,11 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molar.functions.exprs import (MONEY, day_first_date, is_blank, iso_or_day_first_date,
+from molar.functions.exprs import (MONEY, col, day_first_date, is_blank, iso_or_day_first_date,
                                    pad_id, plain_amount, spanish_amount)
 from molar.operators.keys import with_dense_id
 
 
+def _age(c) -> F.Column:
+    return F.trim(c).try_cast("int")
+
+
+def _quote_id(c) -> F.Column:
+    return col(c).try_cast("bigint")
+
+
+# The text columns each export's cleaning parses, with the parser it applies.
+# The type audit counts the values these parsers turn into NULL.
+PARSED_TEXT = {
+    "citas_silver": {"cita": iso_or_day_first_date},
+    "cobros_silver": {"fecha_cobro": day_first_date, "fecha_tratamiento": day_first_date,
+                      "pago_pendiente": plain_amount, "total_cobro": plain_amount},
+    "facturas_silver": {"fecha_factura": day_first_date, "fecha_tratamiento": day_first_date},
+    "pacientes_silver": {"fecha_nacimiento": day_first_date, "edad": _age, "fecha_alta": day_first_date},
+    "presupuestos_silver": {"id_presupuesto": _quote_id, "fecha_inicio": day_first_date,
+                            "vencimiento": day_first_date, "cobro_total": spanish_amount,
+                            "cobro_total_iva": spanish_amount},
+    "tratamientos_silver": {"fecha_inicio": day_first_date, "fecha_fin": day_first_date},
+}
+
+
 def clean_appointments(citas: DataFrame, with_id: bool = True, stable_input: bool = True) -> DataFrame:
     """Appointments: ISO-or-day-first date, lowercased staff, notes renamed.
 
@@ -65,7 +88,7 @@ def clean_quotes(presupuestos: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     """
     q = presupuestos
     return q.where(F.col("id_presupuesto").isNotNull() & (F.col("id_presupuesto") != "")).select(
-        F.col("id_presupuesto").try_cast("bigint").alias("id_presupuesto"),
+        _quote_id("id_presupuesto").alias("id_presupuesto"),
         F.col("nombre_presupuesto").cast("string").alias("nombre_presupuesto"),
         "id_paciente",
         F.lower("estado_presupuesto").alias("estado"),
@@ -104,7 +127,7 @@ def clean_patients(pacientes: DataFrame) -> DataFrame:
     return pacientes.where(~is_blank("id_paciente")).select(
         pad_id("id_paciente").alias("id_paciente"),
         day_first_date("fecha_nacimiento").alias("fecha_nacimiento"),
-        F.trim("edad").try_cast("int").alias("edad"),
+        _age("edad").alias("edad"),
         F.trim("calle").alias("calle"),
         F.upper(F.trim("localidad")).alias("localidad"),
         "cp", "pais", "movil",

@@ -87,11 +87,21 @@ def audit_domains(treatments_silver: DataFrame, quotes_silver: DataFrame,
     return _union([tre, quo])
 
 
-def audit_types(raw: DataFrame, table: str, declared: list[tuple[str, str]],
-                max_lengths: dict[str, int] | None = None) -> DataFrame:
-    """Raw text that does not convert to its declared type, or exceeds its declared length.
+def is_missing_text(c) -> F.Column:
+    """NULL, spaces only, or the export's ``-`` placeholder for "no value"."""
+    return is_blank(c) | (F.trim(c) == "-")
+
 
-    Runs on the export before it is cast; blank values pass.
+def audit_types(raw: DataFrame, table: str, declared: list[tuple[str, str]],
+                parsers: dict | None = None, max_lengths: dict[str, int] | None = None) -> DataFrame:
+    """Values that do not fit their column: one row per check, zero counts included.
+
+    ``raw`` holds the export's columns under their declared names, before any
+    cast.  ``type:`` counts text that does not convert to the declared type,
+    ``parse:`` text that the cleaning's parser (``parsers``, column -> function
+    of a column) turns into NULL, and ``length:`` text longer than allowed.
+    Missing values (see :func:`is_missing_text`) pass every check.  All checks
+    of one export are a single aggregate, so each export is scanned once.
     """
     checks = []
     for name, dtype in declared:
@@ -99,7 +109,9 @@ def audit_types(raw: DataFrame, table: str, declared: list[tuple[str, str]],
             continue
         c = F.col(f"`{name}`").cast("string")
         if dtype != "string":
-            checks.append((f"type:{name}", F.count_if(~is_blank(c) & F.trim(c).try_cast(dtype).isNull())))
+            checks.append((f"type:{name}", F.count_if(~is_missing_text(c) & F.trim(c).try_cast(dtype).isNull())))
+        if parsers and name in parsers:
+            checks.append((f"parse:{name}", F.count_if(~is_missing_text(c) & parsers[name](c).isNull())))
         if max_lengths and name in max_lengths:
             checks.append((f"length:{name}", F.count_if(F.length(c) > max_lengths[name])))
     if not checks:

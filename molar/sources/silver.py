@@ -80,6 +80,12 @@ def bind_columns(table: str, columns: Iterable[str]) -> dict[str, str | None]:
     return bound
 
 
+def named_export(df: DataFrame, table: str) -> DataFrame:
+    """The export's bound columns under their declared names, uncast (for the type audit)."""
+    bound = bind_columns(table, df.columns)
+    return df.select(*[F.col(f"`{src}`").alias(name) for name, src in bound.items() if src is not None])
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Project an export onto its declared silver schema.
 

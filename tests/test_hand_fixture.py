@@ -3,7 +3,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from fixtures import HAND, write_clinic
+from fixtures import HAND, patient, pay, quote, visit, write_clinic
 from molar.plans import jobs
 
 
@@ -85,3 +85,28 @@ def test_active_patients_and_growth(spark, clinic):
 def test_median_age_fills_missing(spark, clinic):
     feats = {r.id_fact: r.edad for r in jobs.age_revenue_features(spark, clinic).collect()}
     assert feats == {1: 25.0, 2: 25.0, 3: 25.0, 4: 25.0, 5: 60.0}
+
+
+def test_type_audit_counts_unparseable_text(spark, tmp_path):
+    # Made-up dirty cells: an impossible date, a thousands separator in a plain
+    # amount, a decimal age, unreadable text; '-' and blanks mean "no value".
+    folder = str(tmp_path / "dirty")
+    write_clinic(folder, **{**HAND,
+        "payments": [pay(1, "1.234,50", "Tarjeta"), pay(2, "-", "Tarjeta"), pay(3, "50", "Tarjeta", fecha="31/02/2026")],
+        "patients": [patient("1", "25.0"), patient("2", " "), patient("3", "40")],
+        "quotes": [quote("1", "accepted", "abc"), quote("2", "accepted", "-"), quote("x", "pending", "10")],
+        "appointments": [visit("1", "2026-13-01", "realizada"), visit("2", "ayer", "realizada"),
+                         visit("3", "5/1/2026", "realizada")]})
+    got = {(r.table_name, r.rule): r.violations for r in jobs.audit_types(spark, folder).collect()}
+    bad = {k: v for k, v in got.items() if v}
+    assert bad == {
+        ("cobros_silver", "parse:total_cobro"): 1,
+        ("cobros_silver", "parse:fecha_cobro"): 1,
+        ("cobros_silver", "parse:fecha_tratamiento"): 1,
+        ("pacientes_silver", "parse:edad"): 1,
+        ("presupuestos_silver", "parse:cobro_total"): 1,
+        ("presupuestos_silver", "parse:cobro_total_iva"): 1,
+        ("presupuestos_silver", "parse:id_presupuesto"): 1,
+        ("citas_silver", "parse:cita"): 2,
+    }
+    assert got[("facturas_silver", "type:importe")] == 0
