@@ -3,8 +3,7 @@
 ``Clinic(spark, source)`` reads the seven exports under ``source`` and exposes
 the gold tables, dimensions, facts and indicator inputs as cached properties,
 so a job that needs several layers plans each of them only once.  Nothing is
-computed until an action runs, except where a layer needs dense keys (those
-checkpoint their sorted input, see :mod:`molar.operators.keys`).
+computed until an action runs.
 """
 
 from __future__ import annotations
