@@ -105,6 +105,25 @@ def pct(part: Column, whole: Column, digits: int = 2) -> Column:
     return F.round(q, digits).cast(PERCENT)
 
 
+# Appointment statuses as exported (lowercased, trimmed), grouped into outcomes.
+OUTCOMES = {
+    "realizada": ("realizada",),
+    "cancelada": ("cancelada", "anulada"),
+    "no-show": ("no-show", "no show"),
+    "programada": ("programada",),
+}
+
+
+def appointment_outcome(c) -> Column:
+    """The outcome of an appointment status (see ``OUTCOMES``); NULL when unknown or missing."""
+    s = F.lower(F.trim(col(c)))
+    out = None
+    for outcome, spellings in OUTCOMES.items():
+        out = (F.when(s.isin(*spellings), F.lit(outcome)) if out is None
+               else out.when(s.isin(*spellings), F.lit(outcome)))
+    return out
+
+
 def month_name(month: Column) -> Column:
     return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month.cast("int"))
 

@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molar.functions.exprs import TOTAL, exact_mean, mean2, month_name, pct
+from molar.functions.exprs import (TOTAL, WEEKDAY_NAMES, appointment_outcome, exact_mean, mean2,
+                                   month_name, pct, staff_key)
 from molar.operators.dimensions import DEFAULT_CALENDAR
 
 
@@ -343,6 +344,75 @@ def appointment_funnel(appointments: DataFrame, completed=("realizada",), cancel
         pct(canc + nos, total).alias("pct_perdidas"))
 
 
+def _outcome_counts(outcome: F.Column) -> list:
+    """Appointments, completed, cancelled, no-show and still scheduled, over grouped rows."""
+    return [F.count(F.lit(1)).alias("citas"),
+            F.count_if(outcome == "realizada").alias("realizadas"),
+            F.count_if(outcome == "cancelada").alias("canceladas"),
+            F.count_if(outcome == "no-show").alias("no_shows"),
+            F.count_if(outcome == "programada").alias("programadas")]
+
+
+def weekday_activity(appointments: DataFrame) -> DataFrame:
+    """Dated appointments per weekday (1 = Monday) with outcomes, share of the week and lost share.
+
+    All seven days are listed, with zeros for a day without appointments.
+    """
+    dated = appointments.where(F.col("fecha_cita").isNotNull())
+    day = (F.weekday("fecha_cita") + 1).cast("int")
+    g = dated.groupBy(day.alias("dia")).agg(*_outcome_counts(appointment_outcome("estado")))
+    spine = appointments.sparkSession.range(1, 8).select(F.col("id").cast("int").alias("dia"))
+    zero = F.lit(0).cast("bigint")
+    counts = ["citas", "realizadas", "canceladas", "no_shows", "programadas"]
+    filled = spine.join(g, "dia", "left").select(
+        "dia", F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), F.col("dia")).alias("nombre_dia"),
+        *[F.coalesce(c, zero).alias(c) for c in counts])
+    return (filled.select("*", pct(F.col("citas"), F.sum("citas").over(_all())).alias("pct_citas"),
+                          pct(F.col("canceladas") + F.col("no_shows"), F.col("citas")).alias("pct_perdidas"))
+            .orderBy("dia"))
+
+
+def professional_attendance(appointments: DataFrame, staff: DataFrame) -> DataFrame:
+    """Appointment outcomes per staff member, with the no-show and lost shares.
+
+    Names are matched to the staff list by the staff key (case, spacing and
+    ``Dr.``/``Dra.`` ignored).  A name on the list is reported by its full
+    name; any other name by its key, with ``en_plantilla`` false; appointments
+    without a name form one row with a NULL name.  Appointments are counted
+    per key first, so the join only sees one row per distinct name.
+    """
+    per_key = (appointments.groupBy(staff_key("profesional").alias("staff_key"))
+               .agg(*_outcome_counts(appointment_outcome("estado"))))
+    named = per_key.join(staff.select("staff_key", "nombre_completo"), "staff_key", "left")
+    return (named.select(F.coalesce("nombre_completo", "staff_key").alias("profesional"),
+                         (F.col("nombre_completo").isNotNull()).alias("en_plantilla"),
+                         "citas", "realizadas", "canceladas", "no_shows", "programadas",
+                         pct(F.col("no_shows"), F.col("citas")).alias("pct_no_shows"),
+                         pct(F.col("canceladas") + F.col("no_shows"), F.col("citas")).alias("pct_perdidas"))
+            .orderBy(F.col("citas").desc(), F.col("profesional").asc_nulls_last()))
+
+
+def cohort_retention(appointments: DataFrame) -> DataFrame:
+    """Patients by month of first appointment, and how many return in each later month.
+
+    A cohort is the month of a patient's first dated appointment, whatever its
+    status; ``meses_desde`` 0 is the cohort itself.  Offsets at which no
+    patient of the cohort had an appointment are absent (their count is 0).
+    The per-patient window runs over distinct patient-months only.
+    """
+    seen = (appointments.where(F.col("paciente").isNotNull() & F.col("fecha_cita").isNotNull())
+            .select("paciente", F.trunc("fecha_cita", "month").alias("m")).distinct())
+    first = F.min("m").over(Window.partitionBy("paciente"))
+    offsets = seen.select(first.alias("cohorte"), "m").select(
+        "cohorte", F.months_between("m", "cohorte").cast("int").alias("meses_desde"))
+    g = offsets.groupBy("cohorte", "meses_desde").agg(F.count(F.lit(1)).alias("pacientes"))
+    size = F.max(F.when(F.col("meses_desde") == 0, F.col("pacientes"))).over(Window.partitionBy("cohorte"))
+    return (g.select(F.year("cohorte").alias("anio"), F.month("cohorte").alias("mes"), "meses_desde",
+                     "pacientes", size.alias("tamano_cohorte"))
+            .select("*", pct(F.col("pacientes"), F.col("tamano_cohorte")).alias("pct_cohorte"))
+            .orderBy("anio", "mes", "meses_desde"))
+
+
 def first_visits(appointments: DataFrame) -> DataFrame:
     """Per raw patient value (NULL one patient): the earliest appointment date, any status."""
     return appointments.groupBy("paciente").agg(F.min("fecha_cita").alias("primera"))

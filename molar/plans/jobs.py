@@ -374,6 +374,19 @@ def appointment_funnel(spark, source):
     return K.appointment_funnel(Clinic(spark, source).appointments)
 
 
+def weekday_activity(spark, source):
+    return K.weekday_activity(Clinic(spark, source).appointments)
+
+
+def professional_attendance(spark, source):
+    c = Clinic(spark, source)
+    return K.professional_attendance(c.appointments, c.staff)
+
+
+def cohort_retention(spark, source):
+    return K.cohort_retention(Clinic(spark, source).appointments)
+
+
 def new_patients_monthly(spark, source):
     return K.new_patients_monthly(Clinic(spark, source).appointments)
 

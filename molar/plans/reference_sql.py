@@ -560,6 +560,48 @@ FIRSTS = """fv AS (SELECT paciente, min(fecha_cita) AS primera FROM ga GROUP BY
 SQL["new_patients_monthly"] = _with(",\n".join([GOLD_APPOINTMENTS_NO_ID, FIRSTS]), """
 SELECT CAST(year(primera) AS INTEGER) AS anio, CAST(month(primera) AS INTEGER) AS mes,
        CAST(count(*) AS BIGINT) AS nuevos_pacientes FROM fv GROUP BY 1, 2""")
+_OUTCOME = """CASE WHEN lower(trim(estado)) IN ('realizada') THEN 'realizada'
+            WHEN lower(trim(estado)) IN ('cancelada', 'anulada') THEN 'cancelada'
+            WHEN lower(trim(estado)) IN ('no-show', 'no show') THEN 'no-show'
+            WHEN lower(trim(estado)) IN ('programada') THEN 'programada' END"""
+_OUTCOME_COUNTS = """count(*) AS citas, count(*) FILTER (WHERE resultado = 'realizada') AS realizadas,
+       count(*) FILTER (WHERE resultado = 'cancelada') AS canceladas,
+       count(*) FILTER (WHERE resultado = 'no-show') AS no_shows,
+       count(*) FILTER (WHERE resultado = 'programada') AS programadas"""
+_COUNT_COLUMNS = ["citas", "realizadas", "canceladas", "no_shows", "programadas"]
+
+SQL["weekday_activity"] = _with(GOLD_APPOINTMENTS_NO_ID, f""",
+g AS (SELECT CAST(isodow(fecha_cita) AS INTEGER) AS dia, {_OUTCOME_COUNTS}
+      FROM (SELECT fecha_cita, {_OUTCOME} AS resultado FROM ga WHERE fecha_cita IS NOT NULL) GROUP BY 1),
+f AS (SELECT CAST(d.range AS INTEGER) AS dia, {', '.join(f'CAST(coalesce(g.{c}, 0) AS BIGINT) AS {c}' for c in _COUNT_COLUMNS)}
+      FROM range(1, 8) d LEFT JOIN g ON g.dia = d.range)
+SELECT dia, {WEEKDAYS}[dia] AS nombre_dia, {', '.join(_COUNT_COLUMNS)},
+       {_pct_counts('citas', '(SELECT sum(citas) FROM f)')} AS pct_citas,
+       {_pct_counts('canceladas + no_shows', 'citas')} AS pct_perdidas
+FROM f ORDER BY dia""")
+
+SQL["professional_attendance"] = _with(GOLD_APPOINTMENTS_NO_ID, f""",
+staff AS (SELECT lower(trim(min(nombre_profesional))) AS staff_key, trim(min(nombre_profesional)) AS nombre_completo
+          FROM profesionales_silver GROUP BY lower(trim(nombre_profesional))),
+g AS (SELECT staff_key, {_OUTCOME_COUNTS}
+      FROM (SELECT {_staff_key('profesional')} AS staff_key, {_OUTCOME} AS resultado FROM ga) GROUP BY staff_key)
+SELECT coalesce(s.nombre_completo, g.staff_key) AS profesional, s.nombre_completo IS NOT NULL AS en_plantilla,
+       {', '.join(f'CAST({c} AS BIGINT) AS {c}' for c in _COUNT_COLUMNS)},
+       {_pct_counts('no_shows', 'citas')} AS pct_no_shows,
+       {_pct_counts('canceladas + no_shows', 'citas')} AS pct_perdidas
+FROM g LEFT JOIN staff s ON s.staff_key = g.staff_key""")
+
+SQL["cohort_retention"] = _with(GOLD_APPOINTMENTS_NO_ID, f""",
+pm AS (SELECT DISTINCT paciente, date_trunc('month', fecha_cita) AS m FROM ga
+       WHERE paciente IS NOT NULL AND fecha_cita IS NOT NULL),
+f AS (SELECT paciente, min(m) AS c FROM pm GROUP BY paciente),
+g AS (SELECT f.c, CAST(date_diff('month', f.c, pm.m) AS INTEGER) AS k, count(*) AS n
+      FROM pm JOIN f USING (paciente) GROUP BY 1, 2)
+SELECT CAST(year(g.c) AS INTEGER) AS anio, CAST(month(g.c) AS INTEGER) AS mes, g.k AS meses_desde,
+       CAST(g.n AS BIGINT) AS pacientes, CAST(z.n AS BIGINT) AS tamano_cohorte,
+       {_pct_counts('g.n', 'z.n')} AS pct_cohorte
+FROM g JOIN g z ON z.c = g.c AND z.k = 0""")
+
 SQL["new_vs_returning"] = _with(GOLD_APPOINTMENTS_NO_ID, f""",
 pm AS (SELECT DISTINCT paciente, date_trunc('month', fecha_cita) AS m FROM ga
        WHERE paciente IS NOT NULL AND fecha_cita IS NOT NULL),

@@ -110,3 +110,38 @@ def test_type_audit_counts_unparseable_text(spark, tmp_path):
         ("citas_silver", "parse:cita"): 2,
     }
     assert got[("facturas_silver", "type:importe")] == 0
+
+
+def _visit(paciente, fecha, estado, staff):
+    return visit(paciente, fecha, estado)[:7] + (staff,) + visit(paciente, fecha, estado)[8:]
+
+
+def test_appointment_outcomes_by_weekday_staff_and_cohort(spark, tmp_path):
+    # Made-up appointments: status spellings vary, one name is not on the staff
+    # list, one has no name, one has no usable date.  2026-01-05 is a Monday.
+    folder = str(tmp_path / "visits")
+    write_clinic(folder, **{**HAND, "appointments": [
+        _visit("1", "2026-01-05", "Realizada", "Dra. Ana Prueba"),
+        _visit("2", "2026-01-05", " cancelada", "ANA PRUEBA "),
+        _visit("3", "2026-01-06", "no show", "Dr. Luis Ejemplo"),
+        _visit("1", "2026-03-11", "anulada", "Nadie Conocido"),
+        _visit("2", "2026-01-11", "programada", None),
+        _visit("4", "ayer", "realizada", "Ana Prueba"),
+        _visit("1", "2026-04-01", "rara", "ana prueba")]})
+    days = {r.dia: r for r in jobs.weekday_activity(spark, folder).collect()}
+    assert sorted(days) == list(range(1, 8)) and days[1].nombre_dia == "Lunes"
+    assert (days[1].citas, days[1].realizadas, days[1].canceladas) == (2, 1, 1)
+    assert (days[2].citas, days[2].no_shows, days[7].programadas, days[4].citas) == (1, 1, 1, 0)
+    assert (days[3].citas, days[3].canceladas) == (2, 1) and days[3].pct_citas == D("33.33")
+    assert sum(d.citas for d in days.values()) == 6 and days[1].pct_perdidas == D("50.00")
+
+    staff = {r.profesional: r for r in jobs.professional_attendance(spark, folder).collect()}
+    ana = staff["Ana Prueba"]
+    assert ana.en_plantilla and (ana.citas, ana.realizadas, ana.canceladas) == (4, 2, 1)
+    assert staff["Luis Ejemplo"].no_shows == 1 and staff["Luis Ejemplo"].pct_no_shows == D("100.00")
+    assert not staff["nadie conocido"].en_plantilla and staff["nadie conocido"].canceladas == 1
+    assert staff[None].programadas == 1 and not staff[None].en_plantilla
+
+    cohorts = rows(jobs.cohort_retention(spark, folder))
+    assert [r[:5] for r in cohorts] == [(2026, 1, 0, 3, 3), (2026, 1, 2, 1, 3), (2026, 1, 3, 1, 3)]
+    assert cohorts[1][5] == D("33.33")
