@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from molar.functions.exprs import (TOTAL, WEEKDAY_NAMES, appointment_outcome, exact_mean, mean2,
-                                   month_name, pct, staff_key)
+                                   month_name, pad_id, pct, staff_key)
 from molar.operators.dimensions import DEFAULT_CALENDAR
 
 
@@ -170,6 +170,29 @@ def patient_value_ranking(lines: DataFrame, patients: DataFrame) -> DataFrame:
             .orderBy(F.col("total_gastado").desc_nulls_first(), "nombre_paciente"))
 
 
+def patient_balance(lines: DataFrame, payments: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per patient id: money invoiced, money collected (net of refunds) and what remains.
+
+    ``lines`` are invoice lines and ``payments`` gold payments, both keyed by
+    the padded patient id.  Every id seen in either appears once (lines
+    without an id form one NULL row); ``registrado`` tells whether the id is in
+    the patient dimension.  Each side is aggregated per patient before the
+    join, so the collective account is a single row on each side.
+    """
+    invoiced = lines.groupBy("paciente").agg(_sum_money().alias("facturado"))
+    collected = (payments.groupBy(pad_id("id_paciente").alias("paciente"))
+                 .agg(F.sum("total_cobro").cast(TOTAL).alias("cobrado")))
+    known = patients.select(F.col("nombre_paciente").alias("paciente"), F.lit(True).alias("__known"))
+    both = invoiced.join(collected, invoiced["paciente"].eqNullSafe(collected["paciente"]), "full_outer").select(
+        F.coalesce(invoiced["paciente"], collected["paciente"]).alias("paciente"),
+        F.coalesce("facturado", F.lit(0).cast(TOTAL)).alias("facturado"),
+        F.coalesce("cobrado", F.lit(0).cast(TOTAL)).alias("cobrado"))
+    return (both.join(known, "paciente", "left")
+            .select("paciente", F.col("__known").isNotNull().alias("registrado"), "facturado", "cobrado",
+                    (F.col("facturado") - F.col("cobrado")).cast(TOTAL).alias("pendiente"))
+            .orderBy(F.col("pendiente").desc(), F.col("paciente").asc_nulls_last()))
+
+
 def active_patients_monthly(lines: DataFrame, patients: DataFrame,
                             start: dt.date = DEFAULT_CALENDAR[0],
                             end: dt.date = DEFAULT_CALENDAR[1]) -> DataFrame:

@@ -300,6 +300,11 @@ def patient_value_ranking(spark, source):
     return K.patient_value_ranking(c.lines, c.patient_keys)
 
 
+def patient_balance(spark, source):
+    c = Clinic(spark, source)
+    return K.patient_balance(c.lines, c.payments, c.patient_keys)
+
+
 def active_patients_monthly(spark, source):
     c = Clinic(spark, source)
     return K.active_patients_monthly(c.lines, c.patient_keys, c.start, c.end)

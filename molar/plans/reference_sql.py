@@ -602,6 +602,17 @@ SELECT CAST(year(g.c) AS INTEGER) AS anio, CAST(month(g.c) AS INTEGER) AS mes, g
        {_pct_counts('g.n', 'z.n')} AS pct_cohorte
 FROM g JOIN g z ON z.c = g.c AND z.k = 0""")
 
+SQL["patient_balance"] = _with(",\n".join([GOLD_INVOICES, GOLD_PAYMENTS, GOLD_PATIENTS]), f""",
+inv AS (SELECT {_pad('id_paciente')} AS paciente, sum(importe) AS facturado FROM gi GROUP BY 1),
+col AS (SELECT {_pad('id_paciente')} AS paciente, sum(total_cobro) AS cobrado FROM gp GROUP BY 1),
+ids AS (SELECT paciente FROM inv UNION SELECT paciente FROM col)
+SELECT ids.paciente, ids.paciente IN (SELECT id_paciente FROM gpa) AND ids.paciente IS NOT NULL AS registrado,
+       CAST(coalesce(inv.facturado, 0) AS DECIMAL(28,2)) AS facturado,
+       CAST(coalesce(col.cobrado, 0) AS DECIMAL(28,2)) AS cobrado,
+       CAST(coalesce(inv.facturado, 0) - coalesce(col.cobrado, 0) AS DECIMAL(28,2)) AS pendiente
+FROM ids LEFT JOIN inv ON inv.paciente IS NOT DISTINCT FROM ids.paciente
+LEFT JOIN col ON col.paciente IS NOT DISTINCT FROM ids.paciente""")
+
 SQL["new_vs_returning"] = _with(GOLD_APPOINTMENTS_NO_ID, f""",
 pm AS (SELECT DISTINCT paciente, date_trunc('month', fecha_cita) AS m FROM ga
        WHERE paciente IS NOT NULL AND fecha_cita IS NOT NULL),

@@ -145,3 +145,12 @@ def test_appointment_outcomes_by_weekday_staff_and_cohort(spark, tmp_path):
     cohorts = rows(jobs.cohort_retention(spark, folder))
     assert [r[:5] for r in cohorts] == [(2026, 1, 0, 3, 3), (2026, 1, 2, 1, 3), (2026, 1, 3, 1, 3)]
     assert cohorts[1][5] == D("33.33")
+
+
+def test_patient_balance(spark, clinic):
+    # Patient 1 was invoiced 50 + 300 and paid 50 + 0 - 20 + 40 (the NULL total is dropped).
+    got = rows(jobs.patient_balance(spark, clinic))
+    assert got == [("00001", True, D("350.00"), D("70.00"), D("280.00")),
+                   ("00003", True, D("75.01"), D("0.00"), D("75.01")),
+                   ("00002", True, D("50.00"), D("0.00"), D("50.00")),
+                   ("00009", False, D("25.00"), D("0.00"), D("25.00"))]
