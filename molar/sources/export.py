@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 def export_csv(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table as CSV with a header, every value as text; NULL is written empty.
 
-    Header names are trimmed and inner spaces become ``_``.  Returns one row per
-    table with its header names and the number of data rows written.
+    Header names are trimmed and inner spaces become ``_``.  A table's folder
+    must not exist yet: nothing already under ``out_dir`` is replaced.  Returns
+    one row per table with its header names and the number of data rows written.
     """
     rows = []
     spark: SparkSession | None = None
@@ -18,7 +19,9 @@ def export_csv(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
         spark = df.sparkSession
         headers = [c.strip().replace(" ", "_") for c in df.columns]
         text = df.select(*[F.col(f"`{c}`").cast("string").alias(h) for c, h in zip(df.columns, headers)])
-        (text.write.mode("overwrite").option("header", True).option("escape", '"')
+        # Spark's CSV writer trims values by default; exported text must stay exact.
+        (text.write.mode("errorifexists").option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(f"{out_dir.rstrip('/')}/{name}"))
         rows.append((name, headers))
     counts = None
