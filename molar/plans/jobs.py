@@ -20,7 +20,7 @@ from molar.plans.clinic import Clinic
 from molar.session import shared_dir
 from molar.sources import export as E
 from molar.sources.publish import new_run_id
-from molar.sources.silver import SILVER_SCHEMAS, SILVER_TABLES, load_report, named_export, read_export, table_path
+from molar.sources.silver import SILVER_TABLES, load_report, read_export, table_path
 from molar.streaming import running as S
 
 
@@ -219,14 +219,7 @@ def audit_domains(spark, source):
 
 
 def audit_types(spark, source):
-    """Per export and typed or parsed column: values that do not fit (one scan per export)."""
-    parts = [Q.audit_types(named_export(read_export(spark, source, t), t), t, SILVER_SCHEMAS[t],
-                           parsers=clean.PARSED_TEXT.get(t))
-             for t in SILVER_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return W.type_audit(spark, source)
 
 
 def duplicate_patient_conflicts(spark, source):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from molar.operators import clean, dimensions as D, facts as FA, kpis as K, quality as Q
 from molar.plans.clinic import Clinic
 from molar.sources.publish import Refresh
-from molar.sources.silver import SILVER_TABLES, read_silver
+from molar.sources.silver import SILVER_SCHEMAS, SILVER_TABLES, named_export, read_raw, read_silver
 
 GOLD = ["citas_gold", "cobros_gold", "facturas_gold", "presupuestos_gold", "profesionales_gold",
         "tratamientos_gold", "pacientes_gold"]
@@ -57,15 +57,31 @@ def key_audits(dims: dict[str, DataFrame], facts: dict[str, DataFrame]) -> tuple
     return pk, Q.audit_foreign_keys(refs)
 
 
+def type_audit(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    """Per export and typed or parsed column: values that do not fit (one scan per export)."""
+    parts = [Q.audit_types(named_export(read_raw(spark, source, t, fmt), t), t, SILVER_SCHEMAS[t],
+                           parsers=clean.PARSED_TEXT.get(t))
+             for t in SILVER_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def build_warehouse(spark: SparkSession, source: str, root: str, strict: bool = False,
                     run_id: str | None = None, fmt: str = "parquet",
                     calendar: tuple[dt.date, dt.date] = D.DEFAULT_CALENDAR) -> tuple[DataFrame, list]:
     """Refresh the 14 warehouse tables from the exports under ``source``.
 
     Returns ``(tables, audit_rows)``: one row per published table with its row
-    count, and the key-audit rows.  With ``strict`` any violation raises
-    :class:`AuditFailed` before the commit, so nothing becomes visible.
+    count, and the key-audit rows.  With ``strict`` a value that fails its type
+    or parser raises :class:`AuditFailed` before anything is written, and a key
+    violation raises it before the commit, so nothing becomes visible.
     """
+    if strict:
+        type_rows = type_audit(spark, source, fmt).collect()
+        if any(r["violations"] for r in type_rows):
+            raise AuditFailed(type_rows)
     refresh = Refresh(spark, root, run_id)
     silver = {t: read_silver(spark, source, t, fmt) for t in SILVER_TABLES}
     gold = {

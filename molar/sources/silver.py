@@ -121,23 +121,28 @@ def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source, table))
 
 
-def read_silver(spark: SparkSession, source: str, table: str, fmt: str = "parquet",
-                sep: str = ",") -> DataFrame:
-    """Read one export into its declared silver schema.
+def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet", sep: str = ",") -> DataFrame:
+    """One export as its raw columns, before binding or casting.
 
     ``fmt="csv"`` reads a folder or file of UTF-8 CSV with a header (``sep`` is
-    ``;`` or ``,``).  Every CSV cell is read as text first; the byte-order mark
-    is removed from the first header and empty fields become NULL.
+    ``;`` or ``,``).  Every CSV cell is read as text; empty fields become NULL.
     """
     if fmt == "parquet":
-        raw = read_export(spark, source, table)
-    elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("sep", sep)
-               .option("encoding", "UTF-8").option("multiLine", True)
-               .option("inferSchema", False).csv(table_path(source, table, "csv")))
-    else:
-        raise ValueError(f"unsupported export format {fmt!r}")
-    return conform(raw, table)
+        return read_export(spark, source, table)
+    if fmt == "csv":
+        return (spark.read.option("header", True).option("sep", sep)
+                .option("encoding", "UTF-8").option("multiLine", True)
+                .option("inferSchema", False).csv(table_path(source, table, "csv")))
+    raise ValueError(f"unsupported export format {fmt!r}")
+
+
+def read_silver(spark: SparkSession, source: str, table: str, fmt: str = "parquet",
+                sep: str = ",") -> DataFrame:
+    """Read one export into its declared silver schema (see :func:`read_raw` for formats).
+
+    The byte-order mark is removed from the first header.
+    """
+    return conform(read_raw(spark, source, table, fmt, sep), table)
 
 
 def silver_tables(spark: SparkSession, source: str, tables: Iterable[str] = SILVER_TABLES,

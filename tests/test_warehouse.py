@@ -38,6 +38,19 @@ def test_strict_build_publishes_nothing_on_violations(spark, tmp_path):
     assert latest_commit(spark, str(tmp_path / "wh")) is None
 
 
+def test_strict_build_refuses_unparseable_values(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    bad = dict(HAND)
+    # A made-up impossible invoice date: parsed to NULL and counted, so a strict build stops.
+    bad["invoices"] = HAND["invoices"] + [(*HAND["invoices"][0][:1], "31/02/2026", *HAND["invoices"][0][2:])]
+    write_clinic(folder, **bad)
+    with pytest.raises(W.AuditFailed, match="parse:fecha_factura=1"):
+        W.build_warehouse(spark, folder, str(tmp_path / "wh"), strict=True)
+    assert latest_commit(spark, str(tmp_path / "wh")) is None
+    tables, _ = W.build_warehouse(spark, folder, str(tmp_path / "lenient"))
+    assert counts(tables)["fact_facturacion"] == 6
+
+
 def test_restart_after_stop_equals_one_run(spark, clinic, tmp_path, monkeypatch):
     root = str(tmp_path / "wh")
     real_write = publish.Refresh.write
