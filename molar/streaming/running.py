@@ -3,7 +3,9 @@
 Each job is a Structured Streaming aggregation without a watermark, so no
 row is ever dropped for lateness: a late appointment or invoice line simply
 updates the key it belongs to.  State lives in Spark's state store under the
-query's checkpoint folder, which makes counting exactly-once across restarts.
+query's checkpoint folder, which makes counting exactly-once across restarts;
+sessions made by :func:`molar.session.build_session` keep it in RocksDB, so the
+per-patient state of new patients is not bounded by executor memory.
 
 Every micro-batch appends its updated rows, tagged with the batch id, to a
 Parquet sink (``foreachBatch`` in update mode).  The current result is the

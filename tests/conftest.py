@@ -18,6 +18,8 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="molar-test-ckpt-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
