@@ -421,13 +421,10 @@ def cohort_retention(appointments: DataFrame) -> DataFrame:
     A cohort is the month of a patient's first dated appointment, whatever its
     status; ``meses_desde`` 0 is the cohort itself.  Offsets at which no
     patient of the cohort had an appointment are absent (their count is 0).
-    The per-patient window runs over distinct patient-months only.
+    Patients are grouped once (see :func:`patient_months`); no window runs per patient.
     """
-    seen = (appointments.where(F.col("paciente").isNotNull() & F.col("fecha_cita").isNotNull())
-            .select("paciente", F.trunc("fecha_cita", "month").alias("m")).distinct())
-    first = F.min("m").over(Window.partitionBy("paciente"))
-    offsets = seen.select(first.alias("cohorte"), "m").select(
-        "cohorte", F.months_between("m", "cohorte").cast("int").alias("meses_desde"))
+    seen = patient_months(appointments).select(F.col("meses")[0].alias("cohorte"), F.explode("meses").alias("m"))
+    offsets = seen.select("cohorte", F.months_between("m", "cohorte").cast("int").alias("meses_desde"))
     g = offsets.groupBy("cohorte", "meses_desde").agg(F.count(F.lit(1)).alias("pacientes"))
     size = F.max(F.when(F.col("meses_desde") == 0, F.col("pacientes"))).over(Window.partitionBy("cohorte"))
     return (g.select(F.year("cohorte").alias("anio"), F.month("cohorte").alias("mes"), "meses_desde",
@@ -447,12 +444,23 @@ def new_patients_monthly(appointments: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("nuevos_pacientes")).orderBy("anio", "mes"))
 
 
+def patient_months(appointments: DataFrame) -> DataFrame:
+    """Per identified patient: the sorted distinct months in which it had a dated appointment.
+
+    One aggregate keyed by patient.  Each task first collects its own months
+    per patient, so the shuffle carries at most one small set per patient and
+    task, and a set is bounded by the calendar whatever the patient's row count
+    (the collective account included).
+    """
+    return (appointments.where(F.col("paciente").isNotNull() & F.col("fecha_cita").isNotNull())
+            .groupBy("paciente")
+            .agg(F.array_sort(F.collect_set(F.trunc("fecha_cita", "month"))).alias("meses")))
+
+
 def new_vs_returning(appointments: DataFrame) -> DataFrame:
     """Distinct patients per month split into first-month and returning."""
-    seen = (appointments.where(F.col("paciente").isNotNull() & F.col("fecha_cita").isNotNull())
-            .select("paciente", F.trunc("fecha_cita", "month").alias("m")).distinct())
-    first = F.min("m").over(Window.partitionBy("paciente"))
-    flagged = seen.select("m", (F.col("m") == first).alias("nuevo"))
+    seen = patient_months(appointments).select(F.explode("meses").alias("m"), F.col("meses")[0].alias("primero"))
+    flagged = seen.select("m", (F.col("m") == F.col("primero")).alias("nuevo"))
     g = flagged.groupBy("m").agg(F.count(F.lit(1)).alias("pacientes"), F.count_if("nuevo").alias("nuevos"))
     return (g.select(F.year("m").alias("anio"), F.month("m").alias("mes"), "pacientes", "nuevos",
                      (F.col("pacientes") - F.col("nuevos")).alias("recurrentes"),
