@@ -342,6 +342,24 @@ def quote_acceptance(quotes: DataFrame) -> DataFrame:
         mean2(F.when(rejected, amount)).alias("precio_medio_rechazados"))
 
 
+def quote_rejection_reasons(quotes: DataFrame) -> DataFrame:
+    """Rejected quotes per stated reason: count, share of all rejections, mean and total amount.
+
+    A quote is rejected when its English status, trimmed and lowercased, is
+    ``rejected``.  The reason is trimmed; ``-`` or a blank means none was given
+    and forms one row with a NULL reason.
+    """
+    rejected = quotes.where(F.trim("estado") == "rejected")
+    reason = F.trim("motivo")
+    g = rejected.groupBy(F.when((reason != "") & (reason != "-"), reason).alias("motivo")).agg(
+        F.count(F.lit(1)).alias("rechazados"), mean2("importe_presupuesto").alias("importe_medio"),
+        _sum_money("importe_presupuesto").alias("importe_total"))
+    return (g.select("motivo", "rechazados",
+                     pct(F.col("rechazados"), F.sum("rechazados").over(_all())).alias("pct_rechazados"),
+                     "importe_medio", "importe_total")
+            .orderBy(F.col("rechazados").desc(), F.col("motivo").asc_nulls_last()))
+
+
 # ---------------------------------------------------------------- appointments
 
 def _status_key() -> F.Column:

@@ -364,6 +364,10 @@ def quote_acceptance(spark, source):
     return K.quote_acceptance(Clinic(spark, source).quotes)
 
 
+def quote_rejection_reasons(spark, source):
+    return K.quote_rejection_reasons(Clinic(spark, source).quotes)
+
+
 def appointment_status(spark, source):
     return K.appointment_status(Clinic(spark, source).appointments)
 

@@ -613,6 +613,15 @@ SELECT ids.paciente, ids.paciente IN (SELECT id_paciente FROM gpa) AND ids.pacie
 FROM ids LEFT JOIN inv ON inv.paciente IS NOT DISTINCT FROM ids.paciente
 LEFT JOIN col ON col.paciente IS NOT DISTINCT FROM ids.paciente""")
 
+SQL["quote_rejection_reasons"] = _with(GOLD_QUOTES, f""",
+r AS (SELECT CASE WHEN trim(motivo) NOT IN ('', '-') THEN trim(motivo) END AS motivo, importe_presupuesto
+      FROM gq WHERE trim(estado) = 'rejected'),
+g AS (SELECT motivo, count(*) AS rechazados, {_mean2('importe_presupuesto')} AS importe_medio,
+             CAST(sum(importe_presupuesto) AS DECIMAL(28,2)) AS importe_total FROM r GROUP BY motivo)
+SELECT motivo, CAST(rechazados AS BIGINT) AS rechazados,
+       {_pct_counts('rechazados', '(SELECT sum(rechazados) FROM g)')} AS pct_rechazados, importe_medio, importe_total
+FROM g""")
+
 SQL["new_vs_returning"] = _with(GOLD_APPOINTMENTS_NO_ID, f""",
 pm AS (SELECT DISTINCT paciente, date_trunc('month', fecha_cita) AS m FROM ga
        WHERE paciente IS NOT NULL AND fecha_cita IS NOT NULL),

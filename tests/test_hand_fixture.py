@@ -154,3 +154,20 @@ def test_patient_balance(spark, clinic):
                    ("00003", True, D("75.01"), D("0.00"), D("75.01")),
                    ("00002", True, D("50.00"), D("0.00"), D("50.00")),
                    ("00009", False, D("25.00"), D("0.00"), D("25.00"))]
+
+
+def _quote(qid, status, amount, reason):
+    q = quote(qid, status, amount)
+    return q[:3] + (reason,) + q[4:]
+
+
+def test_quote_rejection_reasons(spark, tmp_path):
+    # Made-up quotes: status spellings vary, '-' and blanks mean no reason, a blank id is dropped.
+    folder = str(tmp_path / "quotes")
+    write_clinic(folder, **{**HAND, "quotes": [
+        _quote("1", "rejected", "100", "Precio"), _quote("2", "Rejected ", "50,50", " Precio"),
+        _quote("3", "REJECTED", "80", "-"), _quote("4", "rejected", "20", None),
+        _quote("5", "accepted", "999", "Precio"), _quote("", "rejected", "1", "Precio")]})
+    got = rows(jobs.quote_rejection_reasons(spark, folder))
+    assert got == [("Precio", 2, D("50.00"), D("75.25"), D("150.50")),
+                   (None, 2, D("50.00"), D("50.00"), D("100.00"))]
