@@ -199,11 +199,21 @@ def audit_primary_keys(spark, source):
 
 
 def audit_foreign_keys(spark, source):
+    """The eight fact-to-dimension references, audited on written copies of the star schema.
+
+    Facts and dimensions are written once under the shared folder (cutting
+    their lineage), so each of the eight checks scans a table instead of
+    rebuilding a fact with its dense ids and key joins.
+    """
+    from molar.sources.publish import Refresh
     c = Clinic(spark, source)
-    dims = {"dim_paciente": c.dim_patient, "dim_profesional": c.dim_professional,
-            "dim_tratamiento": c.dim_treatment, "dim_tratamiento_fact": c.dim_label,
-            "dim_fecha": c.calendar}
-    _, fk = W.key_audits(dims, {"fact_cobros": c.fact_payments, "fact_facturacion": c.fact_invoices})
+    refresh = Refresh(spark, _out(spark, "audits"))
+    written = refresh.write_many({
+        "dim_paciente": c.dim_patient, "dim_profesional": c.dim_professional,
+        "dim_tratamiento": c.dim_treatment, "dim_tratamiento_fact": c.dim_label, "dim_fecha": c.calendar,
+        "fact_cobros": c.fact_payments, "fact_facturacion": c.fact_invoices})
+    refresh.commit()
+    _, fk = W.key_audits({n: written[n] for n in W.DIMENSIONS}, {n: written[n] for n in W.FACTS})
     return fk
 
 
