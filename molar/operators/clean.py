@@ -38,7 +38,7 @@ PARSED_TEXT = {
 }
 
 
-def clean_appointments(citas: DataFrame, with_id: bool = True, stable_input: bool = True) -> DataFrame:
+def clean_appointments(citas: DataFrame, with_id: bool = True) -> DataFrame:
     """Appointments: ISO-or-day-first date, lowercased staff, notes renamed.
 
     Status and patient stay exactly as exported.  ``id_cita`` numbers the rows
@@ -51,7 +51,7 @@ def clean_appointments(citas: DataFrame, with_id: bool = True, stable_input: boo
         F.col("observaciones").alias("observacion"))
     if not with_id:
         return gold
-    return with_dense_id(gold, "id_cita", stable_input=stable_input)
+    return with_dense_id(gold, "id_cita")
 
 
 def clean_payments(cobros: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def clean_professionals(profesionales: DataFrame) -> DataFrame:
     """Staff rows numbered 1..n by untrimmed name (byte order), names and specialities trimmed."""
     # Rows with the same untrimmed name may take either number; the speciality
     # breaks the tie so that reruns number them the same way.
-    order = [F.col("nombre_profesional").asc_nulls_last(), F.col("especialidad").asc_nulls_last()]
+    order = [F.col("nombre_profesional"), F.col("especialidad")]
     numbered = with_dense_id(profesionales.select("nombre_profesional", "especialidad"),
                              "id_profesional", order=order)
     return numbered.select(

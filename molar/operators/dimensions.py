@@ -27,7 +27,7 @@ def dim_patient(patients: DataFrame) -> DataFrame:
         F.max("sexo").alias("sexo"), F.max("localidad").alias("localidad"),
         F.max("fecha_nacimiento").alias("fecha_nacimiento"),
         F.max("fecha_alta").alias("fecha_alta"))
-    return with_dense_id(grouped, "id_paciente_sk", order=[F.col("nombre_paciente").asc()])
+    return with_dense_id(grouped, "id_paciente_sk", order=[F.col("nombre_paciente")])
 
 
 def patient_keys(patients: DataFrame) -> DataFrame:
@@ -57,14 +57,14 @@ def staff_surrogates(professionals_silver: DataFrame) -> DataFrame:
                .agg(F.min(F.struct("nombre_profesional", "especialidad")).alias("w"))
                .select("staff_key", F.col("w.nombre_profesional").alias("n"), F.col("w.especialidad").alias("e")))
     numbered = with_dense_id(winners, "id_profesional_sk",
-                             order=[F.col("n").asc_nulls_last(), F.col("e").asc_nulls_last()])
+                             order=[F.col("n"), F.col("e")])
     return numbered.select("staff_key", "id_profesional_sk")
 
 
 def dim_professional(professionals: DataFrame) -> DataFrame:
     """Distinct staff (by lowercased trimmed name) with a dense key in ``id_profesional`` order."""
     winners = professional_winners(professionals).drop("staff_key")
-    return with_dense_id(winners, "id_profesional_sk", order=[F.col("id_profesional").asc()])
+    return with_dense_id(winners, "id_profesional_sk", order=[F.col("id_profesional")])
 
 
 def dim_treatment(treatments: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def dim_treatment(treatments: DataFrame) -> DataFrame:
         F.max("dientes").alias("tipo_dientes"), F.max("nro_dientes").alias("numero_dientes"),
         F.max(F.lower("estado_tratamiento")).alias("estado_tratamiento"))
     return with_dense_id(grouped, "id_tratamiento_sk",
-                         order=[F.col("id_tratamiento").asc_nulls_last()])
+                         order=[F.col("id_tratamiento")])
 
 
 def treatment_labels(invoices: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def treatment_labels(invoices: DataFrame) -> DataFrame:
 def dim_treatment_label(invoices: DataFrame) -> DataFrame:
     """Distinct invoiced labels with clean name and a dense key in byte order, NULL last."""
     return with_dense_id(treatment_labels(invoices), "id_tratamiento_fact_sk",
-                         order=[F.col("tratamiento_raw").asc_nulls_last()])
+                         order=[F.col("tratamiento_raw")])
 
 
 def _calendar_columns(fecha) -> list:

@@ -28,7 +28,7 @@ PAYMENT_COLUMNS = ["id_cobro", "fecha_cobro", "fecha_tratamiento", "id_paciente"
 
 
 def _fact_order(date_col: str, columns: list[str]) -> list:
-    return [F.col(date_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in columns]
+    return [F.col(date_col)] + [F.col(c) for c in columns if c != date_col]
 
 
 def _resolve(lines: DataFrame, dim_patient: DataFrame, dim_professional: DataFrame,

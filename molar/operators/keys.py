@@ -1,19 +1,11 @@
 """Dense surrogate keys (1..n without gaps) that scale past one task.
 
-A ``row_number()`` over an unpartitioned window sends every row to one task.
-Instead the rows are range-partitioned by the sort key into a fixed number of
-partitions (``spark.sql.shuffle.partitions``) and sorted within each
-partition.  Each row takes ``monotonically_increasing_id()`` (partition index
-in the high bits, position in the low 33 bits), the per-partition counts are
-turned into running offsets, and each row adds its partition's offset.  The
-offsets table has one row per partition, so broadcasting it is bounded by the
-partition count, not by the data.
-
-Why the two passes agree: a range repartition with an explicit partition
-count is never coalesced or read locally by adaptive execution, both passes
-share one exchange (exchange reuse), and a lost partition is recomputed with
-the same range bounds and the same sort, so every row gets the same number.
-Rows equal under the order are interchangeable, so their ties do not matter.
+A ``row_number()`` over an unpartitioned window sends every row to one task.  Instead the rows are
+cut into fixed ranges of the sort order (:mod:`molar.operators.ranges`).  One pass counts each range's
+rows, the running counts give each range its first number, and a window numbers the rows within
+their range.  Both passes derive a row's range from the row and the same literal split points, so they agree
+whatever Spark prunes, reuses or recomputes.  The table of first numbers has one row per range, so
+broadcasting it is bounded by the number of partitions, not by the data.
 """
 
 from __future__ import annotations
@@ -23,33 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
+from molar.operators.ranges import range_number
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def with_dense_id(df: DataFrame, name: str, order: Sequence[Column] | None = None,
-                  stable_input: bool = False) -> DataFrame:
+def with_dense_id(df: DataFrame, name: str, order: Sequence[Column] | None = None) -> DataFrame:
     """Add column ``name`` numbering the rows 1..n, first in the result.
 
-    ``order`` gives the numbering order; rows equal under it take consecutive
-    numbers in either order.  Without ``order`` the numbering follows the
-    input partitions; pass ``stable_input=True`` only when the input is a plain
-    scan (no shuffle), whose partitions are reproducible.  Otherwise rows are
-    ordered by all their columns.
+    ``order`` lists the columns to sort by, ascending with nulls last; rows equal under it take
+    consecutive numbers in either order.  Without it, rows are ordered by all their columns.
     """
-    if order is None and not stable_input:
-        order = [F.col(f"`{c}`").asc_nulls_last() for c in df.columns]
-    base = df
-    if order:
-        base = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
-    tagged = base.withColumn("__mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("__mid"), 33)
-    counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    numbered = tagged.join(F.broadcast(offsets), part == F.col("__part"), "inner")
-    ident = (F.col("__off") + F.col("__mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("bigint")
+    order = list(order or [F.col(f"`{c}`") for c in df.columns])
+    tagged = df.withColumn("__range", range_number(df, order))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = (tagged.groupBy("__range").agg(F.count("*").alias("__n"))
+              .select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before")))
+    within = Window.partitionBy("__range").orderBy(*[c.asc_nulls_last() for c in order])
+    # A null-safe match keeps the optimizer from copying the range's expression to the other side.
+    numbered = tagged.withColumn("__place", F.row_number().over(within)).join(
+        F.broadcast(firsts.withColumnRenamed("__range", "__of")), F.col("__range").eqNullSafe(F.col("__of")))
+    ident = (F.col("__before") + F.col("__place")).cast("bigint")
     return numbered.select(ident.alias(name), *[F.col(f"`{c}`") for c in df.columns])

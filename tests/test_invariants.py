@@ -175,4 +175,4 @@ def test_plans_stay_in_the_jvm_and_never_number_rows_in_one_task(spark, small, n
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert ("MapInPandas" in plan) == (name == "kernel_density")
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert not any("row_number()" in line for line in windows)
+    assert all("], [__range#" in line for line in windows if "row_number()" in line)
