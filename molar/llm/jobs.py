@@ -6,8 +6,9 @@ Every function has the signature ``job(spark, source) -> DataFrame``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from molar.llm import jaccard_join
+from molar.llm import decontaminate, fingerprints, jaccard_join, sharding
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -17,3 +18,23 @@ def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, source: str) -> DataFrame:
     """Class of near copies of every document, by 4-word shingles at a similarity of 0.85."""
     return jaccard_join.similarity_classes(_table(spark, source, "documents"), size=4, percent=85)
+
+
+def fingerprint_sensitivity(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited copy and of the next document."""
+    return fingerprints.edit_sensitivity(_table(spark, source, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Words of every document that lie in 10-word windows of benchmark items, and those items."""
+    return decontaminate.contamination(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
+
+
+def shard_documents(spark: SparkSession, source: str) -> DataFrame:
+    """A uniform shuffle of all documents into 24 shards with row counts at most one apart."""
+    rows = _table(spark, source, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return sharding.shuffle_into_shards(rows, shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
