@@ -5,10 +5,12 @@ Every function has the signature ``job(spark, source) -> DataFrame``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molar.llm import decontaminate, fingerprints, jaccard_join, sharding
+from molar.llm import decontaminate, fingerprints, html_text, jaccard_join, language, packing, sharding, toxicity
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -38,3 +40,41 @@ def shard_documents(spark: SparkSession, source: str) -> DataFrame:
     return sharding.shuffle_into_shards(rows, shards=24).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Predicted language of every document, learned from the labelled documents that are not held out."""
+    docs = _table(spark, source, "documents")
+    held_out = _held_out(4, 2)
+    found = language.predict(docs, language.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled documents that are not held out."""
+    docs, held_out = _table(spark, source, "documents"), _held_out(3, 1)
+    found = toxicity.predict(docs, toxicity.learn(_labelled(docs, _table(spark, source, "labels").where(~held_out))))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def _held_out(parts: int, rest: int):
+    """Documents kept out of training: those whose id, as text, has this crc32 remainder."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == rest
+
+
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Text and mark of a bounded number of labelled documents of each mark."""
+    marks = [labels.where(F.col("toxic") == mark).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"))
+             .limit(toxicity.SAMPLE // 2) for mark in (0, 1)]
+    return docs.select("doc_id", "text").join(F.broadcast(marks[0].union(marks[1])), "doc_id")
+
+
+def pack_documents(spark: SparkSession, source: str) -> DataFrame:
+    """All documents as tokens, packed into as few 4096-token sequences as possible."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(packing.pieces(_table(spark, source, "documents"), vocabulary, 4096), tokens=4096)
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(_table(spark, source, "pages"))
