@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molar.llm import decontaminate, fingerprints, html_text, jaccard_join, language, packing, sharding, toxicity
+from molar.llm import (decontaminate, fingerprints, html_text, jaccard_join, language, language_model, licences, packing,
+                       sharding, toxicity)
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -53,7 +54,7 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled documents that are not held out."""
     docs, held_out = _table(spark, source, "documents"), _held_out(3, 1)
-    found = toxicity.predict(docs, toxicity.learn(_labelled(docs, _table(spark, source, "labels").where(~held_out))))
+    found = toxicity.predict(docs, toxicity.learn(labelled(docs, _table(spark, source, "labels").where(~held_out))))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -62,19 +63,35 @@ def _held_out(parts: int, rest: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == rest
 
 
-def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Text and mark of a bounded number of labelled documents of each mark."""
     marks = [labels.where(F.col("toxic") == mark).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"))
              .limit(toxicity.SAMPLE // 2) for mark in (0, 1)]
     return docs.select("doc_id", "text").join(F.broadcast(marks[0].union(marks[1])), "doc_id")
 
 
+def vocabulary() -> str:
+    """Path of the tokenizer file, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def pack_documents(spark: SparkSession, source: str) -> DataFrame:
     """All documents as tokens, packed into as few 4096-token sequences as possible."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.pieces(_table(spark, source, "documents"), vocabulary, 4096), tokens=4096)
+    return packing.pack(packing.pieces(_table(spark, source, "documents"), vocabulary(), 4096), tokens=4096)
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract(_table(spark, source, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """Log10-probability of every document under a recurrent model and under word frequencies."""
+    docs, held_out = _table(spark, source, "documents"), _held_out(5, 1)
+    return language_model.score_documents(docs, docs.where(~held_out)).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licence_notices(spark: SparkSession, source: str) -> DataFrame:
+    """The licence notice that every document covers best, with its place in the text."""
+    return licences.scan(_table(spark, source, "documents"))
