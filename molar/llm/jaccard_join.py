@@ -86,8 +86,7 @@ def _links(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 yield set_id(shingles), len(shingles), shingles.view(np.int64)
 
     sets = keep(map_text(docs, full, "set_id long, n long, shingles array<long>").dropDuplicates(["set_id"]), "near")
-    first = F.expr(f"slice(shingles, 1, cast(n - ceil(n * {percent} / 100) + 1 as int))")
-    holders = sets.select("set_id", "n", F.explode(first).alias("shingle"))
+    holders = _first_shingles(sets, percent)
     pivots = (holders.groupBy("shingle").agg(F.min(F.struct("n", "set_id")).alias("pivot"), F.count("*").alias("held"))
               .where("held > 1").select("shingle", F.col("pivot.set_id").alias("region")))
     regions = keep(holders.join(pivots, "shingle").select("set_id", F.col("region").cast("string")).distinct(), "regions")
@@ -100,16 +99,36 @@ def _links(docs: DataFrame, size: int, percent: int) -> DataFrame:
         if large.isEmpty():
             break
         large = regions.join(large, "region").join(sets, "set_id")
-        if level == LEVELS:
-            links.append(keep(_compare(_blocks(large), percent), "links"))
-        else:
-            regions = keep(_split(large, percent, level), "regions")
+        dealt = keep(_split(large, percent, level), "cells")
+        # Where cells overlap so much that splitting copies most documents, the region is compared in blocks.
+        apart = F.lit(level < LEVELS) & (F.sum(F.size("cells")) <= 2 * F.count("*"))
+        apart = dealt.groupBy("region").agg(apart.alias("apart"))
+        tight = dealt.join(apart.where("not apart"), "region").join(sets, "set_id")
+        links.append(keep(_compare(_blocks(tight), percent), "links"))
+        regions = keep(dealt.join(apart.where("apart"), "region").select("set_id", F.explode("cells").alias("region")), "regions")
     out = links[0]
     for more in links[1:]:
         out = out.union(more)
     return out
 
 
+def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles ``set_id, n, shingle`` of which linked sets share at least one.
+
+    Those are a set's first ones in an order that holds for all sets: hashes in the lowest quarter by how many
+    sets hold them, then the others by hash.  Rare shingles first keep unrelated documents apart.
+    """
+    length = F.expr(f"cast(n - ceil(n * {percent} / 100) + 1 as int)")
+    low = F.filter("shingles", lambda h: (h >= 0) & (h < 1 << 62))
+    lowest = sets.select("set_id", "n", F.explode(low).alias("shingle"))
+    held = lowest.groupBy("shingle").agg(F.count("*").alias("held"))
+    ranked = lowest.join(held, "shingle").groupBy("set_id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("ranked"))
+    first = ranked.select("set_id", "n", F.explode(F.slice("ranked", 1, length)).alias("f")).where("f.held > 1")
+    rest = F.slice("shingles", F.size(low) + 1, F.greatest(length - F.size(low), F.lit(0)))
+    return first.select("set_id", "n", "f.shingle").union(sets.select("set_id", "n", F.explode(rest)))
+
+
 def _compare(rows: DataFrame, percent: int) -> DataFrame:
     """Links within each region: every document with the first one of its class there."""
 
@@ -151,25 +170,23 @@ def linked(sets: pa.ListArray, percent: int) -> np.ndarray:
 
 
 def _split(rows: DataFrame, percent: int, level: int) -> DataFrame:
-    """New regions ``set_id, region`` around pivots drawn from each region by hash."""
+    """Each document's ``cells`` around pivots drawn from its ``region`` by hash."""
     radius = 1 - percent / 100 + 1e-9
     pivots = (rows.where(F.pmod(F.xxhash64("set_id", F.lit(level)), F.col("held")) < PIVOTS)
               .groupBy("region").agg(F.slice(F.collect_list("shingles"), 1, 4 * PIVOTS).alias("pivots")))
 
     def cells(batch):
-        for identity, region, shingles, drawn in batch:
+        for identity, region, held, shingles, drawn in batch:
             own = np.array(shingles)
             shared = np.array([np.intersect1d(own, p, assume_unique=True).size for p in drawn or ()])
             distance = 1 - shared / (len(own) + np.array([len(p) for p in drawn or ()]) - shared)
             nearest = distance.min(initial=1.0)
             reach = BALL + radius if nearest > BALL else min(BALL, nearest + radius) + radius
-            for j in np.flatnonzero(distance <= reach):
-                yield identity, f"{region}.{j}"
-            if nearest > BALL:
-                yield identity, f"{region}.-"
+            found = [f"{region}.{j}" for j in np.flatnonzero(distance <= reach)]
+            yield identity, region, held, [*found, *[f"{region}.-"] * int(nearest > BALL)]
 
-    return map_text(rows.join(pivots, "region", "left").select("set_id", "region", "shingles", "pivots"), cells,
-                    "set_id long, region string")
+    return map_text(rows.join(pivots, "region", "left").select("set_id", "region", "held", "shingles", "pivots"), cells,
+                    "set_id long, region string, held long, cells array<string>")
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
