@@ -35,7 +35,8 @@ def map_text(df: DataFrame, each: Callable[[Iterator[tuple]], Iterator[tuple]],
     def task(batches):
         def source():
             for batch in batches:
-                yield from zip(*(column.to_pylist() for column in batch.columns))
+                for low in range(0, batch.num_rows, 256):  # Python objects for a few rows at a time
+                    yield from zip(*(column.to_pylist() for column in batch.slice(low, 256).columns))
 
         def table(kept):
             columns = zip(*kept)

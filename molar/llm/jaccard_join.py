@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from molar.llm.common import components, keep, map_text
 from molar.llm.words import mix, windows, words
 
-#: Documents that one task compares with each other.
-REGION = 2048
+#: Documents that one task compares with each other, and their shingles for each of those documents.  A region with
+#: longer texts counts as one with more documents.
+REGION, LENGTH = 2048, 1024
 #: Radius of a pivot's cell, pivots drawn from a region, and times that regions are split around pivots.
 BALL, PIVOTS, LEVELS = 0.45, 8, 3
 
@@ -89,13 +90,15 @@ def _links(docs: DataFrame, size: int, percent: int) -> DataFrame:
     holders = _first_shingles(sets, percent)
     pivots = (holders.groupBy("shingle").agg(F.min(F.struct("n", "set_id")).alias("pivot"), F.count("*").alias("held"))
               .where("held > 1").select("shingle", F.col("pivot.set_id").alias("region")))
-    regions = keep(holders.join(pivots, "shingle").select("set_id", F.col("region").cast("string")).distinct(), "regions")
+    regions = keep(holders.join(pivots, "shingle").select("set_id", "n", F.col("region").cast("string")).distinct(), "regions")
+    sets = sets.drop("n")
     links = []
     for level in range(LEVELS + 1):
-        sizes = regions.groupBy("region").agg(F.count("*").alias("held")).where("held > 1")
-        small = regions.join(sizes.where(F.col("held") <= REGION), "region").join(sets, "set_id")
+        sizes = regions.groupBy("region").agg(F.count("*").alias("held"), F.greatest(
+            F.count("*"), F.ceil(F.sum("n") / LENGTH)).alias("load")).where("held > 1")
+        small = regions.join(sizes.where(F.col("load") <= REGION), "region").join(sets, "set_id")
         links.append(keep(_compare(small, percent), "links"))
-        large = sizes.where(F.col("held") > REGION)
+        large = sizes.where(F.col("load") > REGION)
         if large.isEmpty():
             break
         large = regions.join(large, "region").join(sets, "set_id")
@@ -105,7 +108,7 @@ def _links(docs: DataFrame, size: int, percent: int) -> DataFrame:
         apart = dealt.groupBy("region").agg(apart.alias("apart"))
         tight = dealt.join(apart.where("not apart"), "region").join(sets, "set_id")
         links.append(keep(_compare(_blocks(tight), percent), "links"))
-        regions = keep(dealt.join(apart.where("apart"), "region").select("set_id", F.explode("cells").alias("region")), "regions")
+        regions = keep(dealt.join(apart.where("apart"), "region").select("set_id", "n", F.explode("cells").alias("region")), "regions")
     out = links[0]
     for more in links[1:]:
         out = out.union(more)
@@ -145,21 +148,26 @@ def linked(sets: pa.ListArray, percent: int) -> np.ndarray:
     """For each set the index of the first set that it reaches by links."""
     sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
     sizes = sets.value_lengths().to_numpy()
-    count, owner = len(sizes), np.repeat(np.arange(len(sizes)), sizes)
+    count, owner = len(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     values = sets.flatten().to_numpy()
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
-    fresh = np.append(True, values[1:] != values[:-1])
-    column = np.cumsum(fresh) - 1
-    shared = np.bincount(column)[column] > 1
-    column, owner = np.cumsum(fresh[shared]) - 1, owner[shared]
+    del order
+    fresh = np.append(True, values[1:] != values[:-1])[:len(values)]
+    shared = ~(fresh & np.append(fresh[1:], True)[:len(values)])
+    column, owner = np.cumsum(fresh[shared], dtype=np.int32) - 1, owner[shared]
+    del values
     common = np.zeros((count, count), dtype=np.float32)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        some = slice(*np.searchsorted(column, (low, low + 4096)))
-        held = np.zeros((count, 4096), dtype=np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
+        some = slice(*np.searchsorted(column, (low, low + 1024)))
+        held = np.zeros((count, 1024), dtype=np.float32)
         held[owner[some], column[some] - low] = 1
         common += held @ held.T
-    near = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    near = np.empty((count, count), dtype=bool)
+    for low in range(0, count, 128):
+        both = common[low:low + 128].astype(np.float64)  # exact for texts of any length
+        near[low:low + 128] = (100 + percent) * both >= percent * (sizes[low:low + 128, None] + sizes)
+    del common
     root, seen = np.arange(count), np.zeros(count, dtype=bool)
     for start in range(count):
         reach = np.array([] if seen[start] else [start], dtype=np.int64)
@@ -176,22 +184,22 @@ def _split(rows: DataFrame, percent: int, level: int) -> DataFrame:
               .groupBy("region").agg(F.slice(F.collect_list("shingles"), 1, 4 * PIVOTS).alias("pivots")))
 
     def cells(batch):
-        for identity, region, held, shingles, drawn in batch:
+        for identity, n, region, load, shingles, drawn in batch:
             own = np.array(shingles)
             shared = np.array([np.intersect1d(own, p, assume_unique=True).size for p in drawn or ()])
             distance = 1 - shared / (len(own) + np.array([len(p) for p in drawn or ()]) - shared)
             nearest = distance.min(initial=1.0)
             reach = BALL + radius if nearest > BALL else min(BALL, nearest + radius) + radius
             found = [f"{region}.{j}" for j in np.flatnonzero(distance <= reach)]
-            yield identity, region, held, [*found, *[f"{region}.-"] * int(nearest > BALL)]
+            yield identity, n, region, load, [*found, *[f"{region}.-"] * int(nearest > BALL)]
 
-    return map_text(rows.join(pivots, "region", "left").select("set_id", "region", "held", "shingles", "pivots"), cells,
-                    "set_id long, region string, held long, cells array<string>")
+    return map_text(rows.join(pivots, "region", "left").select("set_id", "n", "region", "load", "shingles", "pivots"), cells,
+                    "set_id long, n long, region string, load long, cells array<string>")
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
     """Deal a region into blocks and pair every two of them, so that any two documents meet in one task."""
-    blocks = F.ceil(F.col("held") * 2 / REGION).cast("int")
+    blocks = F.ceil(F.col("load") * 2 / REGION).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     return rows.withColumn("own", own).withColumn("other", other).withColumn(
