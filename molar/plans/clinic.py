@@ -22,16 +22,16 @@ CALENDAR = D.DEFAULT_CALENDAR
 
 class Clinic:
     def __init__(self, spark: SparkSession, source: str, fmt: str = "parquet",
-                 calendar: tuple[dt.date, dt.date] = CALENDAR):
+                 calendar: tuple[dt.date, dt.date] = CALENDAR, sep: str = ","):
         self.spark = spark
         self.source = source
-        self.fmt = fmt
+        self.fmt, self.sep = fmt, sep
         self.start, self.end = calendar
         self._silver: dict[str, DataFrame] = {}
 
     def silver(self, table: str) -> DataFrame:
         if table not in self._silver:
-            self._silver[table] = read_silver(self.spark, self.source, table, self.fmt)
+            self._silver[table] = read_silver(self.spark, self.source, table, self.fmt, self.sep)
         return self._silver[table]
 
     # ------------------------------------------------------------ gold

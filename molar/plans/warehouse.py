@@ -57,9 +57,9 @@ def key_audits(dims: dict[str, DataFrame], facts: dict[str, DataFrame]) -> tuple
     return pk, Q.audit_foreign_keys(refs)
 
 
-def type_audit(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def type_audit(spark: SparkSession, source: str, fmt: str = "parquet", sep: str = ",") -> DataFrame:
     """Per export and typed or parsed column: values that do not fit (one scan per export)."""
-    parts = [Q.audit_types(named_export(read_raw(spark, source, t, fmt), t), t, SILVER_SCHEMAS[t],
+    parts = [Q.audit_types(named_export(read_raw(spark, source, t, fmt, sep), t), t, SILVER_SCHEMAS[t],
                            parsers=clean.PARSED_TEXT.get(t))
              for t in SILVER_TABLES]
     out = parts[0]
@@ -70,20 +70,22 @@ def type_audit(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFr
 
 def build_warehouse(spark: SparkSession, source: str, root: str, strict: bool = False,
                     run_id: str | None = None, fmt: str = "parquet",
-                    calendar: tuple[dt.date, dt.date] = D.DEFAULT_CALENDAR) -> tuple[DataFrame, list]:
+                    calendar: tuple[dt.date, dt.date] = D.DEFAULT_CALENDAR,
+                    sep: str = ",") -> tuple[DataFrame, list]:
     """Refresh the 14 warehouse tables from the exports under ``source``.
 
     Returns ``(tables, audit_rows)``: one row per published table with its row
-    count, and the key-audit rows.  With ``strict`` a value that fails its type
+    count, and the key-audit rows, which are also published as the table
+    ``auditoria_claves``.  With ``strict`` a value that fails its type
     or parser raises :class:`AuditFailed` before anything is written, and a key
     violation raises it before the commit, so nothing becomes visible.
     """
     if strict:
-        type_rows = type_audit(spark, source, fmt).collect()
+        type_rows = type_audit(spark, source, fmt, sep).collect()
         if any(r["violations"] for r in type_rows):
             raise AuditFailed(type_rows)
     refresh = Refresh(spark, root, run_id)
-    silver = {t: read_silver(spark, source, t, fmt) for t in SILVER_TABLES}
+    silver = {t: read_silver(spark, source, t, fmt, sep) for t in SILVER_TABLES}
     gold = {
         "citas_gold": clean.clean_appointments(silver["citas_silver"]),
         "cobros_gold": clean.clean_payments(silver["cobros_silver"]),
@@ -113,7 +115,7 @@ def build_warehouse(spark: SparkSession, source: str, root: str, strict: bool =
     back = refresh.write_many({name: with_month(df) for name, df in facts.items()}, by_month)
     written.update({name: df.drop("anio", "mes") for name, df in back.items()})
     pk, fk = key_audits(wd, {n: written[n] for n in FACTS})
-    audit_rows = pk.unionByName(fk).collect()
+    audit_rows = refresh.write("auditoria_claves", pk.unionByName(fk)).collect()
     if strict and any(r["violations"] for r in audit_rows):
         raise AuditFailed(audit_rows)
     refresh.commit()

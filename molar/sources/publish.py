@@ -85,6 +85,8 @@ class Refresh:
         """Write ``df`` as this refresh's version of ``name`` (kept if already complete) and read it back."""
         path, done = self.version_path(name)
         if not done:
+            if partition_by:  # rows of one folder together, so that not every task writes a file to each
+                df = df.hint("rebalance", *partition_by)
             writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)

@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molar.sources.publish import path_exists
+
 # Declared silver columns per export, in order, with their Spark types.
 SILVER_SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "citas_silver": [
@@ -69,7 +71,11 @@ def normalise_header(name: str) -> str:
 
 
 def bind_columns(table: str, columns: Iterable[str]) -> dict[str, str | None]:
-    """Declared column -> export column bound to it (None when the export lacks it)."""
+    """Declared column -> export column bound to it (None when the export lacks it).
+
+    An export without any declared column is an error: most often a CSV file read with the wrong separator.
+    """
+    columns = list(columns)
     by_norm: dict[str, str] = {}
     for c in columns:
         by_norm.setdefault(normalise_header(c), c)
@@ -77,6 +83,8 @@ def bind_columns(table: str, columns: Iterable[str]) -> dict[str, str | None]:
     for name, _ in SILVER_SCHEMAS[table]:
         candidates = (name,) + HEADER_ALIASES.get(name, ())
         bound[name] = next((by_norm[c] for c in candidates if c in by_norm), None)
+    if not any(bound.values()):
+        raise ValueError(f"{table}: no declared column among {columns}; is the separator right?")
     return bound
 
 
@@ -113,7 +121,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def table_path(source: str, table: str, fmt: str = "parquet") -> str:
-    return f"{source.rstrip('/')}/{table}.{fmt}" if fmt == "parquet" else f"{source.rstrip('/')}/{table}"
+    return f"{source.rstrip('/')}/{table}.{fmt}"
 
 
 def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -124,15 +132,19 @@ def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
 def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet", sep: str = ",") -> DataFrame:
     """One export as its raw columns, before binding or casting.
 
-    ``fmt="csv"`` reads a folder or file of UTF-8 CSV with a header (``sep`` is
-    ``;`` or ``,``).  Every CSV cell is read as text; empty fields become NULL.
+    ``fmt="csv"`` reads ``<table>.csv``, or else the folder ``<table>``, as UTF-8
+    CSV with a header (``sep`` is ``;`` or ``,``; a quote inside quotes is
+    doubled).  Every CSV cell is read as text; empty fields become NULL.
     """
     if fmt == "parquet":
         return read_export(spark, source, table)
     if fmt == "csv":
-        return (spark.read.option("header", True).option("sep", sep)
+        path = table_path(source, table, "csv")
+        if not path_exists(spark, path):
+            path = path.removesuffix(".csv")
+        return (spark.read.option("header", True).option("sep", sep).option("escape", '"')
                 .option("encoding", "UTF-8").option("multiLine", True)
-                .option("inferSchema", False).csv(table_path(source, table, "csv")))
+                .option("inferSchema", False).csv(path))
     raise ValueError(f"unsupported export format {fmt!r}")
 
 
@@ -145,23 +157,14 @@ def read_silver(spark: SparkSession, source: str, table: str, fmt: str = "parque
     return conform(read_raw(spark, source, table, fmt, sep), table)
 
 
-def silver_tables(spark: SparkSession, source: str, tables: Iterable[str] = SILVER_TABLES,
-                  fmt: str = "parquet") -> dict[str, DataFrame]:
-    return {t: read_silver(spark, source, t, fmt) for t in tables}
-
-
-def load_report(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def load_report(spark: SparkSession, source: str, fmt: str = "parquet", sep: str = ",") -> DataFrame:
     """Per declared column: the export column bound to it and its non-NULL count.
 
     One aggregate per export, all unioned into one job.
     """
     parts = []
     for table, schema in SILVER_SCHEMAS.items():
-        if fmt == "parquet":
-            raw = read_export(spark, source, table)
-        else:
-            raw = (spark.read.option("header", True).option("multiLine", True)
-                   .csv(table_path(source, table, "csv")))
+        raw = read_raw(spark, source, table, fmt, sep)
         bound = bind_columns(table, raw.columns)
         silver = conform(raw, table)
         counts = silver.agg(*[F.count(name).alias(name) for name, _ in schema])
