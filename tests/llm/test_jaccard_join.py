@@ -61,6 +61,16 @@ def test_regions_that_are_split_lose_no_link(spark, monkeypatch, levels):
     assert got == brute_force(rows, 4, 85)
 
 
+def test_regions_of_long_texts_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "REGION", 60)
+    monkeypatch.setattr(jaccard_join, "LENGTH", 20)  # few enough documents, but too many shingles for one task
+    monkeypatch.setattr(jaccard_join, "LEVELS", 1)
+    rows = near_copies(3, families=3, copies=30)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, jaccard_join.similarity_classes(docs, 4, 85).collect()))
+    assert got == brute_force(rows, 4, 85)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similarity_classes(docs).collect() == []
