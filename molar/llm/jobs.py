@@ -77,7 +77,8 @@ def vocabulary() -> str:
 
 def pack_documents(spark: SparkSession, source: str) -> DataFrame:
     """All documents as tokens, packed into as few 4096-token sequences as possible."""
-    return packing.pack(packing.pieces(_table(spark, source, "documents"), vocabulary(), 4096), tokens=4096)
+    packed = packing.pack(packing.pieces(_table(spark, source, "documents"), vocabulary(), 4096), tokens=4096)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:

@@ -10,7 +10,6 @@ less than a sequence or two, so the total stays near the fewest possible.
 from __future__ import annotations
 
 import os
-import zlib
 from functools import cache
 
 import numpy as np
@@ -63,7 +62,8 @@ def word_tokens(path: str) -> WordTokens:
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int = 1) -> DataFrame:
     """Every document's ids and then ``end``, cut into pieces of at most ``capacity`` tokens.
 
-    ``doc_id, piece, start, length, ids_crc32``; a null or empty text is the end token alone.
+    ``doc_id, piece, start, length, ids``; ``ids`` holds 4 bytes a token, little-endian.  A null or empty text is the
+    end token alone.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     last = np.array([end], dtype="<u4").tobytes()
@@ -74,10 +74,10 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int = 1) -> Data
             ids = tokens.encode(text or "") + last
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at:at + 4 * capacity]
-                yield doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)
+                yield doc_id, piece, at // 4, len(part) // 4, part
 
     return map_text(docs.select("doc_id", "text"), each,
-                    f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+                    f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
 def best_fit(demands: np.ndarray, capacities: np.ndarray, weights: np.ndarray, rule: str = "norm") -> np.ndarray:
@@ -113,6 +113,7 @@ def pack(found: DataFrame, tokens: int = 4096, documents: int | None = None, att
          weights: tuple[float, float, float] = (1.0, 0.0, 0.0), rule: str = "norm") -> DataFrame:
     """``found`` (with ``doc_id, piece, length``) and each piece's ``sequence_id`` and ``offset`` there.
 
+    All other columns stay, so a sequence is the ``ids`` of its pieces by offset; its pieces leave one task together.
     ``documents`` bounds the pieces and ``attention`` the sum of squared lengths in one sequence; by default
     neither is tighter than ``tokens`` makes it.  A single piece must fit an empty sequence.
     """

@@ -96,6 +96,15 @@ def test_tokens_of_words_are_those_of_the_text(odd):
                and g.length.sum() <= 8 for _, g in rows.groupby("sequence_id"))
 
 
+def test_packed_sequences_hold_the_tokens(odd):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = packing.pack(packing.pieces(odd, path, 8), 8).toPandas()
+    assert (rows.ids.map(len) == 4 * rows.length).all()
+    got = sorted((i, b"".join(g.sort_values("start").ids)) for i, g in rows[rows.doc_id != 5].groupby("doc_id"))
+    end, tokens = np.array([1], "<u4").tobytes(), packing.WordTokens(path)
+    assert got == sorted((i, tokens.encode(t or "") + end) for i, t in ODD if i != 5)
+
+
 def test_page_text_leaves_out_what_is_not_the_article():
     long = "A sentence of the article that goes on for a while. " * 3
     page = f"<nav><a>Home</a></nav><div>{long}<p>Q &amp; A  {long}</div><div class='comments'>{long}</div><form>Search</form>"
