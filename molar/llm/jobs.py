@@ -35,11 +35,10 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, source: str) -> DataFrame:
     """A uniform shuffle of all documents into 24 shards with row counts at most one apart."""
-    rows = _table(spark, source, "documents").select(
+    dealt = sharding.shuffle_into_shards(_table(spark, source, "documents"), shards=24)
+    return dealt.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return sharding.shuffle_into_shards(rows, shards=24).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

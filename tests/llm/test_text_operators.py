@@ -1,11 +1,12 @@
 """Text operators on small invented texts, with nulls, empty texts, repeated rows and clashing columns."""
 import os
+import zlib
 
 import numpy as np
 import pytest
 
-from molar.llm import (decontaminate, fingerprints, html_text, language, language_model, licences, packing, sharding,
-                       toxicity)
+from molar.llm import (decontaminate, fingerprints, html_text, jobs, language, language_model, licences, packing,
+                       sharding, toxicity)
 
 ODD = [(5, "Alpha beta, gamma delta"), (4, None), (3, ""), (2, "x"), (5, "Alpha beta, gamma delta"), (1, "é ü " * 50)]
 
@@ -46,6 +47,17 @@ def test_shards_are_even_and_slots_gapless(spark, odd):
     assert sharding.shuffle_into_shards(odd.limit(0), 5).collect() == []
 
 
+def test_whole_documents_reach_their_shards(spark, odd, tmp_path, monkeypatch):
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    dealt, deal = [], sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda *a, **k: dealt.append(deal(*a, **k)) or dealt[0])
+    rows = jobs.shard_documents(spark, str(tmp_path)).collect()
+    key = lambda r: (r[0], r[1] or "")
+    assert sorted(((r.doc_id, r.text) for r in dealt[0].collect()), key=key) == sorted(ODD, key=key)
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in rows) == sorted(
+        (i, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in ODD)
+
+
 def test_large_hypergeometric_draws_have_the_right_mean_and_spread():
     rng = np.random.default_rng(1)
     draws = np.array([sharding.hypergeometric(rng, 10**9, 3 * 10**9, 10**6) for _ in range(400)])
