@@ -17,21 +17,22 @@ from pyspark.sql import functions as F
 
 from molar.llm.common import map_text
 
-#: Labelled text for each language: documents at most, code points from each, and code points in all.
-SAMPLE_DOCS, SAMPLE_EACH, SAMPLE_ALL = 150, 600, 30_000
+#: Labelled text for each language: code points from each document at most, and code points in all.
+SAMPLE_EACH, SAMPLE_ALL = 600, 30_000
 #: Code points parsed in one stretch; a phrase ends where a stretch ends.
 STRETCH = 512
 _NEW = np.int32(1 << 30)
 
 
 class Model(NamedTuple):
-    """Languages, code of each letter, and the automata's joint table of next states (plus ``_NEW`` at a phrase's end)."""
+    """Languages, code of each letter, the automata's joint table of next states (plus ``_NEW`` at a phrase's end), their
+    first states, and the bits of a phrase."""
 
     languages: list[str]
     letters: dict[str, int]
     table: np.ndarray
     roots: np.ndarray
-    bits: np.ndarray
+    bits: float
 
 
 @cache
@@ -89,7 +90,7 @@ def fit(texts: dict[str, list[str]]) -> Model:
     languages = sorted(texts)
     letters = sorted({c for some in texts.values() for t in some for c in t.lower() if c.isalpha() and ord(c) < 65536})
     codes = {c: i + 2 for i, c in enumerate(letters[:250])}
-    width, tables, base, bits = len(codes) + 2, [], 0, []
+    width, tables, base, longest = len(codes) + 2, [], 0, 2
     for language in languages:
         text = symbols("\n".join(texts[language]), codes)[:SAMPLE_ALL]
         table = _automaton(text[text != 1], width)
@@ -97,10 +98,11 @@ def fit(texts: dict[str, list[str]]) -> Model:
         # Where no longer match exists, the symbol opens a new phrase from the first state.
         table = np.where(table >= 0, table * width + base, restart + _NEW).astype(np.int32)
         tables.append(table.ravel())
-        bits.append(np.log2(max(2, len(text))))
+        longest = max(longest, len(text))
         base += table.size
     roots = np.cumsum([0, *map(len, tables)])[:-1]
-    return Model(languages, codes, np.concatenate(tables) if tables else np.empty(0, np.int32), roots, np.array(bits))
+    # One price for all: a language with little text would otherwise win by cheap phrases of a letter or two.
+    return Model(languages, codes, np.concatenate(tables) if tables else np.empty(0, np.int32), roots, float(np.log2(longest)))
 
 
 def parse(stretches: list[np.ndarray], model: Model) -> np.ndarray:
@@ -141,16 +143,18 @@ def identify(texts: list[str | None], model: Model) -> list[tuple[str, float]]:
 
 
 def learn(docs: DataFrame) -> Model:
-    """Fit on a bounded sample of ``docs (text, lang)``: ``SAMPLE_DOCS`` for each language, however many there are."""
-    labelled = docs.where("lang is not null and length(text) > 100").select("lang", "text")
-    counts = labelled.groupBy("lang").count().collect()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
+    """Fit on a bounded sample of ``docs (text, lang)``: about ``SAMPLE_ALL`` code points of different texts for each
+    language, or all it has, however short its texts are."""
+    labelled = (docs.where("lang is not null").select("lang", F.substring("text", 1, SAMPLE_EACH).alias("text"))
+                .where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text")))
+    # Copies share one draw, so they count once.
+    sizes = (labelled.select("lang", "draw", F.length("text").alias("size")).distinct().groupBy("lang")
+             .agg(F.sum("size").alias("size")))
+    share = F.pmod("draw", F.lit(1 << 40)) / float(1 << 40)
+    some = labelled.join(F.broadcast(sizes), "lang").where(share < 3 * SAMPLE_ALL / F.col("size"))
     texts: dict[str, list[str]] = {}
-    for lang, count in counts:
-        some = labelled.where((F.col("lang") == lang) & (draw < 2 * SAMPLE_DOCS / count))
-        cut = some.select(F.substring("text", 1, SAMPLE_EACH).alias("text")).distinct()
-        rows = cut.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCS).collect()
-        texts[lang] = sorted(row[0] for row in rows)
+    for lang, text, _ in sorted(some.select("lang", "text", "draw").distinct().collect(), key=lambda row: (row.draw, row.text)):
+        texts.setdefault(lang, []).append(text)
     return fit(texts)
 
 

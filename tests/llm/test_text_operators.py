@@ -71,6 +71,21 @@ def test_language_follows_the_labelled_text():
     assert [name for name, _ in found] == ["aa", "bb", "und", "und", "und"]
 
 
+def test_language_with_little_text_does_not_win():
+    model = language.fit({"aa": ["lorem ipsum dolor sit amet consectetur " * 5], "bb": [], "cc": ["elit"]})
+    assert language.identify(["dolor amet ipsum lorem sit"], model)[0][0] == "aa"
+
+
+def test_languages_of_copies_and_short_texts_are_learned(spark):
+    copies = [("lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor incididunt ut labore et dolore "
+               f"magna aliqua {word}", f"l{word}") for word in "abcdefgh" for _ in range(1000)]
+    model = language.learn(spark.createDataFrame([*copies, ("quick brown foxes", "short"), ("12", "none")], "text string, lang string"))
+    assert model.languages == [*(f"l{word}" for word in "abcdefgh"), "short"]
+    assert language.identify(["brown foxes"], model)[0][0] == "short"
+    # Every first state leads on, so no language is empty.
+    assert all(model.table[root:root + 26].min() < 1 << 30 for root in model.roots)
+
+
 def test_phrases_are_the_longest_that_occur():
     model = language.fit({"aa": ["abcabd"]})
     read = language.symbols("abdabcabdcc", model.letters)
