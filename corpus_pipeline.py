@@ -15,7 +15,7 @@ from molar.llm.common import keep
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop documents in no known language: those without letters.  The others' ``lang`` stays as it is."""
+    """Drop documents in no language: null texts and those without letters.  The others' ``lang`` stays as it is."""
     found = language.predict(docs, language.learn(docs))
     unknown = found.where("lang_pred = 'und'").select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)

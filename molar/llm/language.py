@@ -124,13 +124,16 @@ def parse(stretches: list[np.ndarray], model: Model) -> np.ndarray:
     return out
 
 
-def identify(texts: list[str | None], model: Model) -> list[tuple[str, float]]:
-    """Language and confidence (0 to 1) of each text; ``und`` and 0 for texts without letters."""
+def identify(texts: list[str | None], model: Model) -> list[tuple[str | None, float]]:
+    """Language and confidence (0 to 1) of each text; ``und`` and 0 for texts without letters.
+
+    A model without languages gives None and 0 for texts with letters.
+    """
     read = [symbols(text or "", model.letters) for text in texts]
     cuts = [range(0, len(text), STRETCH) if text.any() else range(0) for text in read]
     stretches = [text[at:at + STRETCH] for text, cut in zip(read, cuts) for at in cut]
     if not stretches or not model.languages:
-        return [("und", 0.0)] * len(texts)
+        return [(None if len(cut) else "und", 0.0) for cut in cuts]
     ends = np.cumsum([len(cut) for cut in cuts])
     totals = np.vstack([np.zeros(len(model.languages)), np.cumsum(parse(stretches, model), 0)])
     out = []

@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from molar.llm import (decontaminate, fingerprints, html_text, jobs, language, language_model, licences, packing,
                        sharding, toxicity)
 
@@ -86,6 +87,11 @@ def test_languages_of_copies_and_short_texts_are_learned(spark):
     assert all(model.table[root:root + 26].min() < 1 << 30 for root in model.roots)
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [row.doc_id for row in corpus_pipeline.identify_language(spark, docs, "").collect()] == [1]
+
+
 def test_phrases_are_the_longest_that_occur():
     model = language.fit({"aa": ["abcabd"]})
     read = language.symbols("abdabcabdcc", model.letters)
