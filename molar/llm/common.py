@@ -24,6 +24,16 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a new file of a few MB in the shared folder, whatever store that is in."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def map_text(df: DataFrame, each: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str,
              rows: int = 4096) -> DataFrame:
     """Run ``each`` over a partition's rows as tuples and collect its tuples under ``schema``.

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molar.llm import (decontaminate, fingerprints, html_text, jaccard_join, language, language_model, licences, packing,
+from molar.llm import (bpe, decontaminate, fingerprints, html_text, jaccard_join, language, language_model, licences, packing,
                        sharding, toxicity)
 
 
@@ -95,3 +95,11 @@ def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
 def licence_notices(spark: SparkSession, source: str) -> DataFrame:
     """The licence notice that every document covers best, with its place in the text."""
     return licences.scan(_table(spark, source, "documents"))
+
+
+def encode_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    done = bpe.decode(bpe.encode(_table(spark, source, "documents"), vocabulary()), vocabulary())
+    joined = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))
