@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molar.llm import (bpe, decontaminate, fingerprints, html_text, jaccard_join, language, language_model, licences, packing,
-                       sharding, toxicity)
+from molar.llm import (bpe, decontaminate, fingerprints, html_text, jaccard_join, language, language_model, licences,
+                       packing, sharding, toxicity, vector_codes, whitening)
+from molar.llm.common import keep
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -103,3 +104,17 @@ def encode_documents(spark: SparkSession, source: str) -> DataFrame:
     joined = F.array_join(F.col("ids").cast("array<string>"), " ")
     return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def compress_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Code and error of every embedding, with the error of all embeddings of its label."""
+    coded = keep(vector_codes.compress(_table(spark, source, "embeddings")), "codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = F.array_join(F.flatten(F.flatten("codebooks")).cast("array<string>"), ",")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.sha2(numbers, 256).alias("codebooks_sha256"))
+
+
+def whiten_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding."""
+    return whitening.whiten(_table(spark, source, "embeddings"))
