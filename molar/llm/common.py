@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -34,6 +35,13 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def give_back() -> None:
+    """Return freed memory to the machine, since idle workers wait beside those of the next stage."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_text(df: DataFrame, each: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str,
              rows: int = 4096) -> DataFrame:
     """Run ``each`` over a partition's rows as tuples and collect its tuples under ``schema``.
@@ -61,6 +69,8 @@ def map_text(df: DataFrame, each: Callable[[Iterator[tuple]], Iterator[tuple]],
                 kept, size = [], 0
         if kept:
             yield table(kept)
+        del kept
+        give_back()
 
     return df.mapInArrow(task, schema)
 

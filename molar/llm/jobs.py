@@ -100,7 +100,7 @@ def licence_notices(spark: SparkSession, source: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, source: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    done = bpe.decode(bpe.encode(_table(spark, source, "documents"), vocabulary()), vocabulary())
+    done = bpe.encode(_table(spark, source, "documents"), vocabulary(), decoded=True)
     joined = F.array_join(F.col("ids").cast("array<string>"), " ")
     return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
                        F.sha2("text", 256).alias("decoded_sha256"))

@@ -21,8 +21,8 @@ from molar.llm.common import keep, map_text
 
 #: Pieces packed together in one task.
 GROUP = 8192
-#: Words whose token ids a worker process remembers (about 200 bytes each).
-CACHE = 1_500_000
+#: Bytes of words and their token ids that a worker process remembers, and about what each takes besides its letters.
+CACHE, EACH = 128 << 20, 300
 
 
 class WordTokens:
@@ -34,15 +34,16 @@ class WordTokens:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.known, self.held = Tokenizer.from_file(path), {"": b""}, 0
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         fresh = set(words).difference(self.known)
-        if len(fresh) + len(self.known) > CACHE:
-            self.known = {"": b""}
-            fresh = set(words)
         if fresh:
+            if self.held > CACHE:
+                self.known, self.held = {"": b""}, 0
+                fresh = set(words) - {""}
+            self.held += EACH * len(fresh) + sum(map(len, fresh))
             # A final stop or comma is a token of its own, so "word" serves "word." and "word," too.
             bare = {w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w for w in fresh if w}
             bare = list((bare | {".", ","}).difference(self.known))

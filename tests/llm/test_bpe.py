@@ -61,6 +61,8 @@ def test_documents_encode_and_decode_as_the_library_does(spark, library, words):
     for i, text in enumerate(ODD + ODD[:1]):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert done[i].ids == ids and done[i].text == library.decode(ids, skip_special_tokens=False)
+    both = bpe.encode(docs, jobs.vocabulary(), words, decoded=True).collect()
+    assert {(r.doc_id, r.text) for r in both} == {(r.doc_id, r.text) for r in done.values()}
     assert bpe.encode(docs.limit(0), jobs.vocabulary()).collect() == []
 
 
