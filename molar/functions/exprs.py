@@ -66,6 +66,25 @@ def pad_id(c) -> Column:
     return F.when(F.length(c) >= 5, c).otherwise(F.lpad(c, 5, "0"))
 
 
+def pad_code(c) -> Column:
+    """Left-pad a treatment code with zeros to three characters; longer codes stay whole."""
+    c = col(c)
+    return F.when(F.length(c) >= 3, c).otherwise(F.lpad(c, 3, "0"))
+
+
+def filled(c) -> Column:
+    """The text unless it is blank, else NULL."""
+    c = col(c).cast("string")
+    return F.when(F.trim(c) != "", c)
+
+
+def clock_minutes(c) -> Column:
+    """Minutes since midnight of a clock time ``H:mm`` or ``HH:mm`` up to 23:59, else NULL."""
+    c = col(c)
+    hours, minutes = (F.split_part(c, F.lit(":"), F.lit(i)).try_cast("int") for i in (1, 2))
+    return F.when(c.rlike("^([01]?[0-9]|2[0-3]):[0-5][0-9]$"), hours * 60 + minutes)
+
+
 def staff_key(c) -> Column:
     """Join key for staff names: lowercase, drop every 'dra. ' then 'dr. ', trim spaces."""
     lowered = F.lower(col(c))

@@ -42,7 +42,7 @@ def clean_appointments(citas: DataFrame, with_id: bool = True) -> DataFrame:
     """Appointments: ISO-or-day-first date, lowercased staff, notes renamed.
 
     Status and patient stay exactly as exported.  ``id_cita`` numbers the rows
-    1..n in input order.
+    1..n in the order of their columns.
     """
     gold = citas.select(
         iso_or_day_first_date("cita").alias("fecha_cita"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molar.functions.exprs import is_blank, month_name, pad_id, weekday_name
@@ -109,10 +109,6 @@ def dim_calendar(spark: SparkSession, start: dt.date = DEFAULT_CALENDAR[0],
             .select("fecha", *_calendar_columns(F.col("fecha"))))
 
 
-def calendar_size(start: dt.date, end: dt.date) -> int:
-    return max((end - start).days + 1, 0)
-
-
 def observed_dates(treatments: DataFrame, invoices: DataFrame, payments: DataFrame,
                    quotes: DataFrame) -> DataFrame:
     """Distinct non-NULL event dates of the four sources."""
@@ -135,13 +131,14 @@ def dim_observed_dates(treatments: DataFrame, invoices: DataFrame, payments: Dat
         F.month(fecha).alias("mes"), F.year(fecha).alias("anio"),
         F.quarter(fecha).alias("trimestre"), F.ceil(F.month(fecha) / 4).cast("int").alias("cuatrimestre"),
         weekday_name(fecha).alias("dia_semana_texto"), month_name(F.month(fecha)).alias("mes_texto"))
-    return rows if existing is None else existing.unionByName(rows)
+    return rows if existing is None else existing.unionByName(rows, allowMissingColumns=True)
 
 
 def _insert_absent(existing: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
+    """``existing`` and the rows of ``new`` whose key it lacks; columns that only ``existing`` has are NULL in them."""
     if existing is None:
         return new
-    return existing.unionByName(new.join(existing.select(key), key, "left_anti"))
+    return existing.unionByName(new.join(existing.select(key), key, "left_anti"), allowMissingColumns=True)
 
 
 def merge_patients(invoices_silver: DataFrame, quotes_silver: DataFrame,
@@ -163,12 +160,16 @@ def merge_patients(invoices_silver: DataFrame, quotes_silver: DataFrame,
     return _insert_absent(target, from_quotes, "id_paciente")
 
 
+def label_code(label: str) -> Column:
+    """The trimmed code in front of a treatment label's first ' - ', NULL without one."""
+    pos = F.locate(" - ", F.col(label))
+    return F.when(pos > 0, F.trim(F.substring(label, F.lit(1), pos - 1)))
+
+
 def label_codes(invoices: DataFrame) -> DataFrame:
     """Invoice labels split at their first ' - ' into trimmed (code, name) pairs."""
-    label = F.col("tratamiento")
-    pos = F.locate(" - ", label)
-    return (invoices.where(pos > 0)
-            .select(F.trim(F.substring(label, F.lit(1), pos - 1)).alias("id_tratamiento"),
+    return (invoices.where(F.locate(" - ", F.col("tratamiento")) > 0)
+            .select(label_code("tratamiento").alias("id_tratamiento"),
                     F.trim(F.expr("substring(tratamiento, locate(' - ', tratamiento) + 3)"))
                     .alias("nombre_tratamiento")))
 
@@ -203,11 +204,25 @@ def merge_professionals(professionals_silver: DataFrame, sources: list[DataFrame
     return _insert_absent(target, seen, "id_profesional")
 
 
-def merge_appointments(appointments_gold: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Legacy appointment dimension keyed by the appointment id as text."""
-    new = appointments_gold.select(
-        F.col("id_cita").cast("string").alias("id_cita"),
-        F.col("paciente").alias("id_paciente"), F.col("profesional").alias("id_profesional"),
-        F.col("tratamiento").alias("id_tratamiento"), "fecha_cita",
-        F.col("estado").alias("estado_cita"))
-    return _insert_absent(existing, new, "id_cita")
+def merge_appointments(appointments: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Legacy appointment dimension: appointments not there yet get the next unused ids.
+
+    ``appointments`` are cleaned rows without ids.  ``huella``, a digest of all their columns and a copy number for
+    repeated rows, tells which ones are there already.  So ids never change, whatever rows a later export adds and in
+    whatever order.
+    """
+    columns = appointments.columns
+    digest = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    # Counting repeated rows needs no window, so a row repeated very often stays one row per task.
+    copy = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies")))
+    new = (appointments.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies")).withColumn("__copy", copy)
+           .select(F.col("paciente").alias("id_paciente"), F.col("profesional").alias("id_profesional"),
+                   F.col("tratamiento").alias("id_tratamiento"), "fecha_cita", F.col("estado").alias("estado_cita"),
+                   F.concat_ws("-", digest, "__copy").alias("huella")))
+    last = 0
+    if existing is not None:
+        new = new.join(existing.select("huella"), "huella", "left_anti")
+        last = existing.agg(F.max(F.col("id_cita").cast("bigint"))).first()[0] or 0
+    new = with_dense_id(new, "id_cita", order=[F.col("huella")])
+    new = new.withColumn("id_cita", (F.col("id_cita") + last).cast("string"))
+    return new if existing is None else existing.unionByName(new, allowMissingColumns=True)

@@ -8,6 +8,7 @@ row's range then follows from the row alone, in every pass and after a lost exec
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,14 +22,21 @@ def range_number(df: DataFrame, order: Sequence[Column]) -> Column:
     """Number of the row's range, from 0, when sorted by ``order``: ascending, nulls last.
 
     Reads a bounded sample (in proportion to ``spark.sql.shuffle.partitions``) to choose the split
-    points.  They only set how even the ranges are, never a row's place in the order.
+    points.  They only set how even the ranges are, never a row's place in the order.  Rows are compared by the first
+    columns of the order alone if no value of these fills much more than a range.
     """
     count = RANGES * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fields = [c for column in order for c in (column.isNull(), column)]
     named = df.select(*[c.alias(f"k{i}") for i, c in enumerate(fields)])
     names = named.columns
-    sample = named.orderBy(F.rand(1)).limit(count * SAMPLE).orderBy(*names).collect()
-    points = list(dict.fromkeys(sample[SAMPLE::SAMPLE]))
+    # Drawn in every task by chance, so that no task gets more than the sample, whatever the number of rows.
+    share = count * SAMPLE / max(1, df.count())
+    sample = sorted(named.where(F.rand(1) < share).collect(), key=lambda row: [(v is not None, v) for v in row])
+    for used in range(2, len(names) + 1, 2):
+        if max(Counter(row[:used] for row in sample).values(), default=0) <= 2 * SAMPLE:
+            break
+    fields, names = fields[:used], names[:used]
+    points = list(dict.fromkeys(row[:used] for row in sample[SAMPLE::SAMPLE]))
     if not points:
         return F.lit(0)
     key = F.struct(*[c.alias(n) for n, c in zip(names, fields)])

@@ -2,10 +2,8 @@
 
 Everything is a distributed aggregate; only scalars (counts, extremes, a
 bandwidth, two model coefficients) reach the driver, where they become
-literals of the next plan.  Exact quartiles use Spark's ``percentile``, whose
-memory is the number of distinct values: amounts are prices in cents and ages
-are small integers, so that number is bounded by the price range, not by the
-row count.  The kernel density sums each task's values into a 500-point grid
+literals of the next plan.  Exact quartiles come from a search over counts of value
+ranges, so no task holds all distinct values.  The kernel density sums each task's values into a 500-point grid
 with NumPy, so no value-by-grid pairs are ever materialised as rows.
 """
 
@@ -41,23 +39,72 @@ def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
 
 
+#: Ranges into which each pass of the rank search cuts an open range.
+RANGES = 1024
+
+
+def values_at_ranks(counts: DataFrame, ranks: set[tuple[str, int]], ends: dict[str, tuple[float, float]]) -> dict:
+    """The values at 0-based ``(column, rank)`` places in sorted order, from ``counts`` of ``columna, v, n``.
+
+    ``ends`` holds each column's smallest and largest value.  Every pass counts the values in equal ranges and keeps,
+    for each rank, the range that holds it, shrunk to the values in it, until one value is left.  So only
+    counts of ranges meet in one place, however many distinct values there are.
+    """
+    state = {(column, rank): (*ends[column], rank) for column, rank in ranks}
+    while left := {(column, low, high) for (column, _), (low, high, _) in state.items() if low < high}:
+        ranges = counts.sparkSession.createDataFrame(sorted(left), "columna string, low double, high double")
+        place = F.least(F.floor((F.col("v") - F.col("low")) / (F.col("high") - F.col("low")) * RANGES), F.lit(RANGES - 1))
+        found = (counts.join(F.broadcast(ranges), "columna").where("v between low and high")
+                 .groupBy("columna", "low", "high", place.alias("place"))
+                 .agg(F.min("v").alias("a"), F.max("v").alias("b"), F.sum("n").alias("n")).collect())
+        parts: dict[tuple, list] = {}
+        for row in sorted(found, key=lambda r: r.place):
+            parts.setdefault((row.columna, row.low, row.high), []).append(row)
+        for (column, rank), (low, high, within) in state.items():
+            for row in parts.get((column, low, high), []):
+                if within < row.n:
+                    state[column, rank] = (row.a, row.b, within)
+                    break
+                within -= row.n
+    return {key: low for key, (low, _, _) in state.items()}
+
+
 def describe_numeric(df: DataFrame, columns) -> DataFrame:
-    """Count, mean, sample deviation and variance, extremes and exact interpolated quartiles."""
-    parts = []
+    """Count, mean, sample deviation and variance, extremes and exact interpolated quartiles.
+
+    ``df`` is read once: all columns' distinct values are counted together, and everything follows from the counts.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("columna"), col(c).cast("double").alias("v")) for c in columns]))
+    counts = (df.select(pairs.alias("p")).where("p.v is not null").groupBy("p.columna", "p.v")
+              .agg(F.count(F.lit(1)).alias("n")).persist())
+    v, n = F.col("v"), F.col("n")
+    try:
+        totals = {r.columna: r for r in counts.groupBy("columna").agg(
+            F.sum("n").alias("n"), F.sum(v * n).alias("suma"), F.min("v").alias("a"), F.max("v").alias("b")).collect()}
+        means = {c: r.suma / r.n for c, r in totals.items()}
+        mean = F.coalesce(*[F.when(F.col("columna") == c, F.lit(m)) for c, m in means.items()], F.lit(0.0))
+        squares = dict(map(tuple, counts.groupBy("columna").agg(F.sum(n * (v - mean) * (v - mean))).collect()))
+        quarters = {(c, q): q * (r.n - 1) / 4 for c, r in totals.items() for q in (1, 2, 3)}
+        ranks = {(c, f(at)) for (c, _), at in quarters.items() for f in (math.floor, math.ceil)}
+        values = values_at_ranks(counts, ranks, {c: (r.a, r.b) for c, r in totals.items()})
+    finally:
+        counts.unpersist()
+    rows = []
     for c in columns:
-        v = col(c).cast("double")
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        parts.append(df.agg(
-            F.count(v).alias("n"), F.avg(v).alias("media"), F.stddev_samp(v).alias("desviacion"),
-            F.var_samp(v).alias("varianza"), F.min(v).alias("minimo"), q.alias("q"),
-            F.max(v).alias("maximo"))
-            .select(F.lit(c).alias("columna"), F.col("n").cast("bigint"), "media", "desviacion",
-                    "varianza", "minimo", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                    F.col("q")[2].alias("p75"), "maximo"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if c not in totals:
+            rows.append((c, 0, *[None] * 8))
+            continue
+        r = totals[c]
+        variance = squares[c] / (r.n - 1) if r.n > 1 else None
+        points = []
+        for q in (1, 2, 3):
+            at = quarters[c, q]
+            low, high = values[c, math.floor(at)], values[c, math.ceil(at)]
+            points.append(low + (high - low) * (at - math.floor(at)))
+        rows.append((c, r.n, means[c], variance if variance is None else math.sqrt(variance), variance, r.a, *points, r.b))
+    return df.sparkSession.createDataFrame(
+        rows, "columna string, n bigint, media double, desviacion double, varianza double, minimo double, "
+              "p25 double, p50 double, p75 double, maximo double")
 
 
 def _value_stats(values: DataFrame, column: str) -> dict:
@@ -136,14 +183,24 @@ def kernel_density(values: DataFrame, column: str = "ingreso", points: int = 500
 
 # ---------------------------------------------------------------- regression
 
-def age_revenue_features(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    """Each invoice fact row's amount with the patient's age; missing ages get the row-weighted median."""
+def median_age(lines: DataFrame, patients: DataFrame) -> float | None:
+    """Median of the patients' ages over all invoice lines, so that a patient weighs by the number of lines.
+
+    Lines are counted per patient and then per age, so neither the fact nor its keys are needed.
+    """
+    per_patient = lines.groupBy("paciente").agg(F.count(F.lit(1)).alias("n"))
+    per_age = (per_patient.join(patients, F.col("paciente") == F.col("nombre_paciente")).where("edad is not null")
+               .groupBy("edad").agg(F.sum("n").alias("n")))
+    return per_age.agg(F.percentile(F.col("edad").cast("double"), F.lit(0.5), F.col("n"))).first()[0]
+
+
+def age_revenue_features(fact: DataFrame, dim_patient: DataFrame, median: float | None) -> DataFrame:
+    """Each invoice fact row's amount with the patient's age; missing ages get ``median`` (see :func:`median_age`)."""
     ages = dim_patient.select("id_paciente_sk", "edad")
     joined = fact.select("id_fact", "id_paciente_sk", "ingreso").join(ages, "id_paciente_sk", "left")
-    m = joined.agg(F.percentile(F.col("edad").cast("double"), F.lit(0.5)).alias("m")).first()["m"]
     edad = F.col("edad").cast("double")
-    if m is not None:
-        edad = F.coalesce(edad, F.lit(float(m)))
+    if median is not None:
+        edad = F.coalesce(edad, F.lit(float(median)))
     return (joined.select("id_fact", edad.alias("edad"), F.col("ingreso").cast("double").alias("ingreso"))
             .where(F.col("ingreso").isNotNull() & F.col("edad").isNotNull()))
 

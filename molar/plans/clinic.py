@@ -3,12 +3,14 @@
 ``Clinic(spark, source)`` reads the seven exports under ``source`` and exposes
 the gold tables, dimensions, facts and indicator inputs as cached properties,
 so a job that needs several layers plans each of them only once.  Nothing is
-computed until an action runs.
+computed until an action runs.  ``tables`` gives exports that were read some
+other way; only the others are read from ``source``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,13 @@ CALENDAR = D.DEFAULT_CALENDAR
 
 class Clinic:
     def __init__(self, spark: SparkSession, source: str, fmt: str = "parquet",
-                 calendar: tuple[dt.date, dt.date] = CALENDAR, sep: str = ","):
+                 calendar: tuple[dt.date, dt.date] = CALENDAR, sep: str = ",",
+                 tables: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.source = source
         self.fmt, self.sep = fmt, sep
         self.start, self.end = calendar
-        self._silver: dict[str, DataFrame] = {}
+        self._silver: dict[str, DataFrame] = dict(tables or {})
 
     def silver(self, table: str) -> DataFrame:
         if table not in self._silver:

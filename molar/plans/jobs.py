@@ -14,8 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molar.operators import clean, dimensions as D, facts as FA, kpis as K, quality as Q, stats as M
-from molar.plans import warehouse as W
+from molar.operators import (agenda, clean, facts as FA, kpis as K, quality as Q, receivables as R, stats as M)
+from molar.plans import legacy as L, warehouse as W
 from molar.plans.clinic import Clinic
 from molar.session import shared_dir
 from molar.sources import export as E
@@ -75,7 +75,11 @@ def warehouse_rerun_after_stop(spark: SparkSession, source: str) -> DataFrame:
 
 
 def legacy_warehouse_build(spark: SparkSession, source: str) -> DataFrame:
-    return W.build_legacy(spark, Clinic(spark, source), _out(spark, "legacy"))
+    return L.build(spark, Clinic(spark, source), _out(spark, f"legacy/{new_run_id()}"))
+
+
+def export_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    return W.quarantine(spark, source, _out(spark, f"quarantine/{new_run_id()}"))
 
 
 # ---------------------------------------------------------------- gold
@@ -138,30 +142,31 @@ def dim_calendar(spark, source):
     return Clinic(spark, source).calendar
 
 
+def _standing(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A table of the legacy model that remembers what earlier runs over the same folder have put there."""
+    folder = hashlib.sha256(source.encode()).hexdigest()[:16]
+    table = L.apply_delivery(spark, Clinic(spark, source), _out(spark, f"standing/{folder}/{name}"), (name,))[name]
+    return table.drop("entrega", "huella")
+
+
 def dim_observed_dates(spark, source):
-    c = Clinic(spark, source)
-    return D.dim_observed_dates(c.treatments, c.invoices, c.payments, c.quotes)
+    return _standing(spark, source, "dim_tiempo")
 
 
 def merge_patients(spark, source):
-    c = Clinic(spark, source)
-    return D.merge_patients(c.silver("facturas_silver"), c.silver("presupuestos_silver"))
+    return _standing(spark, source, "dim_paciente")
 
 
 def merge_treatments(spark, source):
-    c = Clinic(spark, source)
-    return D.merge_treatments(c.silver("tratamientos_silver"), c.silver("facturas_silver"))
+    return _standing(spark, source, "dim_tratamiento")
 
 
 def merge_professionals(spark, source):
-    c = Clinic(spark, source)
-    return D.merge_professionals(c.silver("profesionales_silver"),
-                                 [c.silver("tratamientos_silver"), c.silver("facturas_silver"),
-                                  c.silver("cobros_silver")])
+    return _standing(spark, source, "dim_profesional")
 
 
 def merge_appointments(spark, source):
-    return D.merge_appointments(Clinic(spark, source).appointments_gold)
+    return _standing(spark, source, "dim_citas")
 
 
 # ---------------------------------------------------------------- facts and audits
@@ -323,6 +328,10 @@ def patient_age_bands(spark, source):
     return K.patient_age_bands(c.lines, c.patient_attributes)
 
 
+def outstanding_balance(spark, source):
+    return R.outstanding_balance(Clinic(spark, source).silver("cobros_silver"))
+
+
 def average_ticket(spark, source):
     return K.average_ticket(Clinic(spark, source).lines)
 
@@ -349,6 +358,11 @@ def treatment_concentration(spark, source):
     return K.treatment_concentration(Clinic(spark, source).lines)
 
 
+def unbilled_treatments(spark, source):
+    c = Clinic(spark, source)
+    return R.unbilled_treatments(c.silver("tratamientos_silver"), c.invoices)
+
+
 def professional_ticket(spark, source):
     c = Clinic(spark, source)
     return K.professional_ticket(c.lines, c.staff)
@@ -374,6 +388,11 @@ def quote_acceptance(spark, source):
     return K.quote_acceptance(Clinic(spark, source).quotes)
 
 
+def quote_conversion(spark, source):
+    c = Clinic(spark, source)
+    return R.quote_conversion(c.quotes, c.invoices)
+
+
 def quote_rejection_reasons(spark, source):
     return K.quote_rejection_reasons(Clinic(spark, source).quotes)
 
@@ -395,6 +414,10 @@ def professional_attendance(spark, source):
     return K.professional_attendance(c.appointments, c.staff)
 
 
+def staff_double_bookings(spark, source):
+    return agenda.double_bookings(Clinic(spark, source).silver("citas_silver"))
+
+
 def cohort_retention(spark, source):
     return K.cohort_retention(Clinic(spark, source).appointments)
 
@@ -446,7 +469,7 @@ def kernel_density_binned(spark, source):
 
 
 def _features(c: Clinic) -> DataFrame:
-    return M.age_revenue_features(c.fact_invoices, c.dim_patient)
+    return M.age_revenue_features(c.fact_invoices, c.dim_patient, M.median_age(c.lines, c.patient_attributes))
 
 
 def age_revenue_features(spark, source):
@@ -483,7 +506,7 @@ def age_revenue_regression(spark, source):
     refresh = Refresh(spark, _out(spark, "regression"))
     fact = refresh.write("fact_facturacion", c.fact_invoices)
     dim = refresh.write("dim_paciente", c.dim_patient)
-    split = M.train_test_split(M.age_revenue_features(fact, dim))
+    split = M.train_test_split(M.age_revenue_features(fact, dim, M.median_age(c.lines, c.patient_attributes)))
     split = refresh.write("regression_split", split)
     model = M.fit_linear(split.where(F.col("conjunto") == "train")).first().asDict()
     metrics = M.regression_metrics(M.predict_linear(split.where(F.col("conjunto") == "test"), model))

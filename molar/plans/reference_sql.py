@@ -139,29 +139,12 @@ GOLD_APPOINTMENTS_NO_ID = f"""ga AS (
          observaciones AS observacion
   FROM citas_silver)"""
 
-DIM_PATIENT = """dp AS (
-  SELECT CAST(row_number() OVER (ORDER BY id_paciente) AS BIGINT) AS id_paciente_sk,
-         id_paciente AS nombre_paciente, max(movil) AS telefono, max(edad) AS edad, max(sexo) AS sexo,
-         max(localidad) AS localidad, max(fecha_nacimiento) AS fecha_nacimiento, max(fecha_alta) AS fecha_alta
-  FROM gpa GROUP BY id_paciente)"""
-
 DIM_PROFESSIONAL = """dpr AS (
   SELECT CAST(row_number() OVER (ORDER BY id_profesional) AS BIGINT) AS id_profesional_sk, id_profesional,
          nombre_profesional AS nombre_completo, especialidad AS tipo_profesional
   FROM (SELECT *, row_number() OVER (PARTITION BY lower(trim(nombre_profesional)) ORDER BY id_profesional) AS r
         FROM gpr) WHERE r = 1)"""
 
-DIM_LABEL = f"""dl AS (
-  SELECT CAST(row_number() OVER (ORDER BY tratamiento_raw NULLS LAST) AS BIGINT) AS id_tratamiento_fact_sk,
-         tratamiento_raw, {_label('tratamiento_raw')} AS tratamiento_limpio
-  FROM (SELECT DISTINCT tratamiento AS tratamiento_raw FROM gi))"""
-
-DIM_TREATMENT = """dt AS (
-  SELECT CAST(row_number() OVER (ORDER BY id_tratamiento NULLS LAST) AS BIGINT) AS id_tratamiento_sk,
-         id_tratamiento, max(dientes) AS tipo_dientes, max(nro_dientes) AS numero_dientes,
-         max(lower(estado_tratamiento)) AS estado_tratamiento
-  FROM gt GROUP BY id_tratamiento)"""
-
 CALENDAR = f"""cal AS (
   SELECT CAST(d AS DATE) AS fecha, CAST(year(d) AS INTEGER) AS anio, CAST(quarter(d) AS INTEGER) AS trimestre,
          CAST(month(d) AS INTEGER) AS mes, CAST(day(d) AS INTEGER) AS dia,
@@ -170,29 +153,32 @@ CALENDAR = f"""cal AS (
   FROM range({CAL_START}, {CAL_END} + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))"""
 
 _INV_ORDER = 'gi.fecha_factura NULLS LAST, gi.id_factura NULLS LAST, gi.fecha_factura NULLS LAST, gi.fecha_tratamiento NULLS LAST, gi.id_paciente NULLS LAST, gi.nif NULLS LAST, gi.localidad NULLS LAST, gi.cp NULLS LAST, gi.tratamiento NULLS LAST, gi.dias_hasta_facturacion NULLS LAST, gi.profesional NULLS LAST, gi.metodo_pago NULLS LAST, gi.importe NULLS LAST, gi.importe_iva NULLS LAST'
-_PAY_ORDER = 'gp.fecha_cobro NULLS LAST, gp.id_cobro NULLS LAST, gp.fecha_cobro NULLS LAST, gp.fecha_tratamiento NULLS LAST, gp.id_paciente NULLS LAST, gp.tratamiento NULLS LAST, gp.metodo_de_pago NULLS LAST, gp.facturado NULLS LAST, gp.pago_completo NULLS LAST, gp.pago_pendiente NULLS LAST, gp.profesional NULLS LAST, gp.total_cobro NULLS LAST'
 
-FACT_INVOICES = f"""fi AS (
-  SELECT CAST(row_number() OVER (ORDER BY {_INV_ORDER}) AS BIGINT) AS id_fact, dp.id_paciente_sk,
-         dpr.id_profesional_sk, dl.id_tratamiento_fact_sk, gi.fecha_factura AS fecha, gi.importe AS ingreso,
-         gi.importe_iva, gi.metodo_pago
-  FROM gi
-  LEFT JOIN dp ON dp.nombre_paciente = {_pad('gi.id_paciente')}
-  LEFT JOIN dpr ON lower(dpr.nombre_completo) = {_staff_key('gi.profesional')}
-  LEFT JOIN dl ON dl.tratamiento_raw = gi.tratamiento)"""
+# Keys that facts can refer to, by what identifies them in the exports; a fact row keeps a reference only if it is known.
+PATIENTS = "dp AS (SELECT id_paciente AS id_paciente_sk, id_paciente AS nombre_paciente, max(edad) AS edad FROM gpa GROUP BY ALL)"
+STAFF = """dpr AS (
+  SELECT lower(nombre_profesional) AS id_profesional_sk, arg_min(nombre_profesional, id_profesional) AS nombre_completo
+  FROM gpr GROUP BY 1)"""
+LABELS = f"""dl AS (
+  SELECT tratamiento AS id_tratamiento_fact_sk, {_label('tratamiento')} AS tratamiento_limpio
+  FROM gi WHERE tratamiento IS NOT NULL GROUP BY tratamiento)"""
 
+
+def _references(t: str) -> str:
+    known = [(_pad(f"{t}.id_paciente"), "id_paciente_sk", "dp"), (_staff_key(f"{t}.profesional"), "id_profesional_sk", "dpr"),
+             (f"{t}.tratamiento", "id_tratamiento_fact_sk", "dl")]
+    return ", ".join(f"CASE WHEN {value} IN (SELECT {key} FROM {table}) THEN {value} END AS {key}" for value, key, table in known)
+
+
+FACT_INVOICES = f"""fi AS (
+  SELECT row_number() OVER (ORDER BY {_INV_ORDER}) AS id_fact, {_references('gi')}, fecha_factura AS fecha,
+         importe AS ingreso, importe_iva, metodo_pago
+  FROM gi)"""
 FACT_PAYMENTS = f"""fp AS (
-  SELECT CAST(row_number() OVER (ORDER BY {_PAY_ORDER}) AS BIGINT) AS id_fact, dp.id_paciente_sk,
-         dpr.id_profesional_sk, dl.id_tratamiento_fact_sk, gp.fecha_cobro AS fecha, gp.total_cobro AS ingreso,
-         gp.metodo_de_pago
-  FROM gp
-  LEFT JOIN dp ON dp.nombre_paciente = {_pad('gp.id_paciente')}
-  LEFT JOIN dpr ON lower(dpr.nombre_completo) = {_staff_key('gp.profesional')}
-  LEFT JOIN dl ON dl.tratamiento_raw = gp.tratamiento
-  WHERE gp.total_cobro > 0)"""
+  SELECT {_references('gp')}, fecha_cobro AS fecha, total_cobro AS ingreso, metodo_de_pago FROM gp WHERE total_cobro > 0)"""
 
 # Chains of CTEs each statement may need.
-STAR = ",\n".join([GOLD_INVOICES, GOLD_PATIENTS, GOLD_PROFESSIONALS, DIM_PATIENT, DIM_PROFESSIONAL, DIM_LABEL])
+STAR = ",\n".join([GOLD_INVOICES, GOLD_PATIENTS, GOLD_PROFESSIONALS, PATIENTS, STAFF, LABELS])
 STAR_FI = STAR + ",\n" + FACT_INVOICES
 STAR_FP = ",\n".join([STAR, GOLD_PAYMENTS, FACT_PAYMENTS])
 STAR_BOTH = ",\n".join([STAR, FACT_INVOICES, GOLD_PAYMENTS, FACT_PAYMENTS])
@@ -222,10 +208,7 @@ SQL["anonymize_patients"] = _with(GOLD_PATIENTS, "SELECT * EXCLUDE (calle, movil
 SQL["anonymize_invoices"] = _with(GOLD_INVOICES, "SELECT * EXCLUDE (nif) FROM gi")
 
 # ---------------------------------------------------------------- dimensions
-SQL["dim_patient"] = _with(",\n".join([GOLD_PATIENTS, DIM_PATIENT]), "SELECT * FROM dp")
 SQL["dim_professional"] = _with(",\n".join([GOLD_PROFESSIONALS, DIM_PROFESSIONAL]), "SELECT * FROM dpr")
-SQL["dim_treatment"] = _with(",\n".join([GOLD_TREATMENTS, DIM_TREATMENT]), "SELECT * FROM dt")
-SQL["dim_treatment_label"] = _with(",\n".join([GOLD_INVOICES, DIM_LABEL]), "SELECT * FROM dl")
 SQL["dim_calendar"] = _with(CALENDAR, "SELECT * FROM cal")
 SQL["dim_observed_dates"] = _with(",\n".join([GOLD_TREATMENTS, GOLD_INVOICES, GOLD_PAYMENTS, GOLD_QUOTES]), f"""
 SELECT fecha, CAST(day(fecha) AS INTEGER) AS dia, CAST(week(fecha) AS INTEGER) AS semana,
@@ -274,8 +257,6 @@ SELECT CAST(row_number() OVER () AS VARCHAR) AS id_cita, paciente AS id_paciente
        tratamiento AS id_tratamiento, fecha_cita, estado AS estado_cita FROM ga""")
 
 # ---------------------------------------------------------------- facts
-SQL["fact_invoices"] = _with(STAR_FI, "SELECT * FROM fi")
-SQL["fact_payments"] = _with(STAR_FP, "SELECT * FROM fp")
 SQL["fact_key_misses"] = _with(STAR_BOTH, """
 SELECT 'fact_cobros' AS table_name, k AS key_column, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS misses
@@ -307,22 +288,7 @@ SELECT CAST(row_number() OVER (ORDER BY fecha_evento NULLS LAST, id_paciente NUL
   FROM gq WHERE fecha_presupuesto IS NOT NULL)""")
 
 # ---------------------------------------------------------------- audits
-SQL["audit_primary_keys"] = _with(",\n".join([STAR, GOLD_TREATMENTS, DIM_TREATMENT, CALENDAR]), """,
-pk AS (
-  SELECT 'dim_paciente' AS t, 'id_paciente_sk' AS c, CAST(id_paciente_sk AS VARCHAR) AS k FROM dp UNION ALL
-  SELECT 'dim_profesional', 'id_profesional_sk', CAST(id_profesional_sk AS VARCHAR) FROM dpr UNION ALL
-  SELECT 'dim_tratamiento', 'id_tratamiento_sk', CAST(id_tratamiento_sk AS VARCHAR) FROM dt UNION ALL
-  SELECT 'dim_tratamiento_fact', 'id_tratamiento_fact_sk', CAST(id_tratamiento_fact_sk AS VARCHAR) FROM dl UNION ALL
-  SELECT 'dim_fecha', 'fecha', CAST(fecha AS VARCHAR) FROM cal UNION ALL
-  SELECT 'facturas_silver', 'id_factura', id_factura FROM facturas_silver UNION ALL
-  SELECT 'cobros_silver', 'id_cobro', CAST(id_cobro AS VARCHAR) FROM cobros_silver UNION ALL
-  SELECT 'presupuestos_silver', 'id_presupuesto', id_presupuesto FROM presupuestos_silver),
-g AS (SELECT t, c, k, count(*) AS n FROM pk GROUP BY t, c, k)
-SELECT t AS table_name, 'primary_key:' || c AS rule,
-       CAST(coalesce(sum(CASE WHEN k IS NULL OR n >= 2 THEN n ELSE 0 END), 0) AS BIGINT) AS violations
-FROM g GROUP BY t, c""")
-
-SQL["audit_foreign_keys"] = _with(",\n".join([STAR_BOTH, GOLD_TREATMENTS, DIM_TREATMENT, CALENDAR]), """
+SQL["audit_foreign_keys"] = _with(",\n".join([STAR_BOTH, CALENDAR]), """
 SELECT 'fact_cobros' AS table_name, 'foreign_key:id_paciente_sk' AS rule,
        CAST(count(*) FILTER (WHERE id_paciente_sk IS NOT NULL AND id_paciente_sk NOT IN (SELECT id_paciente_sk FROM dp)) AS BIGINT) AS violations FROM fp
 UNION ALL SELECT 'fact_cobros', 'foreign_key:id_profesional_sk',

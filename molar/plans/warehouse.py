@@ -1,4 +1,4 @@
-"""Whole refreshes: the star-schema warehouse and the legacy model.
+"""Whole refreshes of the star-schema warehouse, and the quarantine of rows that do not fit it.
 
 The refresh materialises each layer once and builds the next layer from the
 written files: seven gold tables, then five dimensions, then two facts
@@ -13,14 +13,16 @@ in place and a rerun with the same ``run_id`` resumes where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molar.operators import clean, dimensions as D, facts as FA, kpis as K, quality as Q
+from molar.operators.quarantine import TOO_LONG, UNREADABLE, split
 from molar.plans.clinic import Clinic
-from molar.sources.publish import Refresh
-from molar.sources.silver import SILVER_SCHEMAS, SILVER_TABLES, named_export, read_raw, read_silver
+from molar.sources.publish import Refresh, read_published
+from molar.sources.silver import SILVER_SCHEMAS, SILVER_TABLES, bind_columns, named_export, read_raw, read_silver
 
 GOLD = ["citas_gold", "cobros_gold", "facturas_gold", "presupuestos_gold", "profesionales_gold",
         "tratamientos_gold", "pacientes_gold"]
@@ -71,8 +73,8 @@ def type_audit(spark: SparkSession, source: str, fmt: str = "parquet", sep: str
 def build_warehouse(spark: SparkSession, source: str, root: str, strict: bool = False,
                     run_id: str | None = None, fmt: str = "parquet",
                     calendar: tuple[dt.date, dt.date] = D.DEFAULT_CALENDAR,
-                    sep: str = ",") -> tuple[DataFrame, list]:
-    """Refresh the 14 warehouse tables from the exports under ``source``.
+                    sep: str = ",", tables: Mapping[str, DataFrame] | None = None) -> tuple[DataFrame, list]:
+    """Refresh the 14 warehouse tables from the exports under ``source``, or from ``tables`` read some other way.
 
     Returns ``(tables, audit_rows)``: one row per published table with its row
     count, and the key-audit rows, which are also published as the table
@@ -85,7 +87,7 @@ def build_warehouse(spark: SparkSession, source: str, root: str, strict: bool =
         if any(r["violations"] for r in type_rows):
             raise AuditFailed(type_rows)
     refresh = Refresh(spark, root, run_id)
-    silver = {t: read_silver(spark, source, t, fmt, sep) for t in SILVER_TABLES}
+    silver = tables or {t: read_silver(spark, source, t, fmt, sep) for t in SILVER_TABLES}
     gold = {
         "citas_gold": clean.clean_appointments(silver["citas_silver"]),
         "cobros_gold": clean.clean_payments(silver["cobros_silver"]),
@@ -127,6 +129,18 @@ def build_warehouse(spark: SparkSession, source: str, root: str, strict: bool =
     return counts, audit_rows
 
 
+def filled_values(spark: SparkSession, root: str) -> DataFrame:
+    """Per table published from the exports: its rows and its non-NULL values over all columns."""
+    out = None
+    for name in GOLD + [d for d in DIMENSIONS if d != "dim_fecha"] + FACTS:
+        table = read_published(spark, root, name)
+        table = table.drop("anio", "mes") if name in FACTS else table
+        filled = sum((F.count(c) for c in table.columns), F.lit(0))
+        part = table.agg(F.count(F.lit(1)).alias("filas"), filled.alias("valores")).select(F.lit(name).alias("tabla"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def publish_facts_by_month(spark: SparkSession, clinic: Clinic, root: str,
                            run_id: str | None = None) -> DataFrame:
     """Write both facts partitioned by year and month; one row per partition written."""
@@ -187,51 +201,28 @@ def register_kpi_views(clinic: Clinic) -> DataFrame:
     return out
 
 
-LEGACY = ["dim_paciente", "dim_tratamiento", "dim_profesional", "dim_tiempo", "dim_citas",
-          "fact_dental_global"]
-
-
-def legacy_tables(clinic: Clinic, existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """The legacy model's tables, merged into ``existing`` ones (empty on a first build)."""
-    e = existing or {}
-    c = clinic
-    return {
-        "dim_paciente": D.merge_patients(c.silver("facturas_silver"), c.silver("presupuestos_silver"),
-                                         e.get("dim_paciente")),
-        "dim_tratamiento": D.merge_treatments(c.silver("tratamientos_silver"), c.silver("facturas_silver"),
-                                              e.get("dim_tratamiento")),
-        "dim_profesional": D.merge_professionals(
-            c.silver("profesionales_silver"),
-            [c.silver("tratamientos_silver"), c.silver("facturas_silver"), c.silver("cobros_silver")],
-            e.get("dim_profesional")),
-        "dim_tiempo": D.dim_observed_dates(c.treatments, c.invoices, c.payments, c.quotes, e.get("dim_tiempo")),
-        "dim_citas": D.merge_appointments(c.appointments_gold, e.get("dim_citas")),
-        "fact_dental_global": FA.fact_ledger(c.invoices, c.payments, c.quotes_with_flags),
-    }
-
+def quarantine(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Write every export as its accepted and its rejected rows; one row per export with their numbers.
 
-def build_legacy(spark: SparkSession, clinic: Clinic, root: str, run_id: str | None = None) -> DataFrame:
-    """Write the legacy tables and audit the ledger's patient and date references."""
-    refresh = Refresh(spark, root, run_id)
-    written = refresh.write_many(legacy_tables(clinic))
-    ledger = written["fact_dental_global"]
-    orphans = {
-        "dim_paciente": Q.foreign_key_violations(ledger, "id_paciente", written["dim_paciente"],
-                                                 "id_paciente", "fact_dental_global"),
-        "dim_tiempo": Q.foreign_key_violations(ledger.withColumnRenamed("fecha_evento", "fecha"), "fecha",
-                                               written["dim_tiempo"], "fecha", "fact_dental_global"),
-    }
+    ``<table>_aceptadas`` and ``<table>_rechazadas`` are published together under ``root``.  Values are unchanged;
+    rejected rows also carry the columns at fault and why (see :mod:`molar.operators.quarantine`).
+    """
+    frames = {}
+    for t in SILVER_TABLES:
+        raw = read_raw(spark, source, t)
+        texts = {name for name, kind in raw.dtypes if kind == "string"}
+        columns = {name: own for name, own in bind_columns(t, raw.columns).items() if own in texts}
+        frames[f"{t}_aceptadas"], frames[f"{t}_rechazadas"] = split(raw, t, columns)
+    refresh = Refresh(spark, root)
+    written = refresh.write_many(frames)
     refresh.commit()
     out = None
-    for name in LEGACY:
-        rows = written[name].agg(F.count(F.lit(1)).alias("filas"))
-        if name in orphans:
-            part = rows.unionByName(orphans[name].select(F.col("violations").alias("huerfanos")),
-                                    allowMissingColumns=True).agg(F.max("filas").alias("filas"),
-                                                                  F.max("huerfanos").alias("huerfanos"))
-        else:
-            part = rows.select("filas", F.lit(None).cast("bigint").alias("huerfanos"))
-        part = part.select(F.lit(name).alias("tabla"), F.col("filas").cast("bigint"),
-                           F.col("huerfanos").cast("bigint"))
+    for t in SILVER_TABLES:
+        faults = [F.array_contains("motivos.motivo", why).alias(why) for why in (TOO_LONG, UNREADABLE)]
+        rows = written[f"{t}_aceptadas"].select(F.lit(True).alias("aceptada"), *[F.lit(False).alias(w) for w in (TOO_LONG, UNREADABLE)])
+        rows = rows.unionByName(written[f"{t}_rechazadas"].select(F.lit(False).alias("aceptada"), *faults))
+        part = rows.agg(F.count(F.lit(1)).alias("filas"), F.count_if("aceptada").alias("aceptadas"),
+                        F.count_if(~F.col("aceptada")).alias("rechazadas"), F.count_if(TOO_LONG).alias("largas"),
+                        F.count_if(UNREADABLE).alias("ilegibles")).select(F.lit(t).alias("tabla"), "*")
         out = part if out is None else out.unionByName(part)
     return out

@@ -9,8 +9,9 @@ stopped at any point therefore leaves the previous refresh visible, and
 running it again with the same ``run_id`` resumes: complete version folders
 are kept, the rest is written again.
 
-Old versions are never removed by this module; they stay readable for audit
-and can be expired by the operator of the shared folder.
+A table may consist of several folders, so that a delivery that only adds rows
+writes those alone.  Old versions stay readable for audit;
+:mod:`molar.sources.versions` removes them.
 """
 
 from __future__ import annotations
@@ -57,6 +58,16 @@ def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def _listed(paths: str | list[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else paths
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 class Refresh:
     """One atomic refresh of a set of tables under ``root``."""
 
@@ -64,7 +75,7 @@ class Refresh:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id or new_run_id()
-        self.tables: dict[str, str] = {}
+        self.tables: dict[str, str | list[str]] = {}
 
     def version_path(self, name: str) -> tuple[str, bool]:
         """This run's folder for ``name`` and whether it is already complete.
@@ -107,29 +118,49 @@ class Refresh:
             futures = {name: pool.submit(self.write, name, df, parts.get(name)) for name, df in frames.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    def commit(self) -> str:
-        """Make every table written so far visible at once."""
+    def paths(self, name: str) -> list[str]:
+        """Folders of a table of this refresh."""
+        return _listed(self.tables[name])
+
+    def extend(self, earlier: dict[str, list[str]]) -> None:
+        """Publish the tables written here as additions to ``earlier`` folders, and all other earlier tables as they are."""
+        for name, paths in earlier.items():
+            self.tables[name] = [*paths, *_listed(self.tables.get(name, []))]
+
+    def commit(self, **notes) -> str:
+        """Make every table written so far visible at once; ``notes`` are kept in the commit file."""
         seq = f"{time.time_ns():020d}"
         path = f"{self.root}/{COMMITS}/{seq}-{self.run_id}.json"
-        _write_text_atomically(self.spark, path, json.dumps({"run_id": self.run_id, "tables": self.tables}))
+        _write_text_atomically(self.spark, path, json.dumps({**notes, "run_id": self.run_id, "tables": self.tables}))
         return path
 
 
-def latest_commit(spark: SparkSession, root: str) -> dict | None:
+def commits(spark: SparkSession, root: str, newest: int | None = None) -> dict[str, dict]:
+    """Path and content of the commit files under ``root``, oldest first, or only of the ``newest`` ones."""
     fs, p = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(p):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p)
-                   if s.getPath().getName().endswith(".json"))
-    if not names:
-        return None
-    text = spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/{COMMITS}/{names[-1]}").first()[0]
-    return json.loads(text)
+        return {}
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
+    found = {}
+    for name in names[-newest:] if newest else names:
+        path = f"{root.rstrip('/')}/{COMMITS}/{name}"
+        found[path] = json.loads(spark.read.option("wholetext", True).text(path).first()[0])
+        found[path]["tables"] = {t: _listed(paths) for t, paths in found[path]["tables"].items()}
+    return found
+
+
+def latest_commit(spark: SparkSession, root: str) -> dict | None:
+    return next(iter(commits(spark, root, newest=1).values()), None)
+
+
+def published_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Folders of every table as last published under ``root``; empty before the first commit."""
+    return (latest_commit(spark, root) or {"tables": {}})["tables"]
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current published version of table ``name``."""
-    commit = latest_commit(spark, root)
-    if commit is None or name not in commit["tables"]:
+    paths = published_paths(spark, root)
+    if name not in paths:
         raise FileNotFoundError(f"no published table {name!r} under {root}")
-    return spark.read.parquet(commit["tables"][name])
+    return spark.read.parquet(*paths[name])

@@ -129,12 +129,14 @@ def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source, table))
 
 
-def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet", sep: str = ",") -> DataFrame:
+def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet", sep: str = ",",
+             multiline: bool = True) -> DataFrame:
     """One export as its raw columns, before binding or casting.
 
     ``fmt="csv"`` reads ``<table>.csv``, or else the folder ``<table>``, as UTF-8
     CSV with a header (``sep`` is ``;`` or ``,``; a quote inside quotes is
-    doubled).  Every CSV cell is read as text; empty fields become NULL.
+    doubled).  Every CSV cell is read as text; empty fields become NULL.  Without
+    ``multiline``, for files without line breaks in fields, Spark splits large files.
     """
     if fmt == "parquet":
         return read_export(spark, source, table)
@@ -143,7 +145,7 @@ def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet",
         if not path_exists(spark, path):
             path = path.removesuffix(".csv")
         return (spark.read.option("header", True).option("sep", sep).option("escape", '"')
-                .option("encoding", "UTF-8").option("multiLine", True)
+                .option("encoding", "UTF-8").option("multiLine", multiline)
                 .option("inferSchema", False).csv(path))
     raise ValueError(f"unsupported export format {fmt!r}")
 

@@ -158,7 +158,7 @@ def test_merges_are_idempotent(spark, small):
     cases = [(D.merge_patients(inv, quo), lambda e: D.merge_patients(inv, quo, e)),
              (D.merge_treatments(tre, inv), lambda e: D.merge_treatments(tre, inv, e)),
              (D.merge_professionals(pro, sources), lambda e: D.merge_professionals(pro, sources, e)),
-             (D.merge_appointments(c.appointments_gold), lambda e: D.merge_appointments(c.appointments_gold, e))]
+             (D.merge_appointments(c.appointments), lambda e: D.merge_appointments(c.appointments, e))]
     for first, again in cases:
         assert same_rows(first, again(first))
 
