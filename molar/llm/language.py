@@ -8,6 +8,7 @@ Automata are transition tables, so that thousands of stretches of text are parse
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import cache
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from molar.llm.common import map_text
 SAMPLE_EACH, SAMPLE_ALL = 600, 30_000
 #: Code points parsed in one stretch; a phrase ends where a stretch ends.
 STRETCH = 512
+#: Codes for letters, and those of them that rare letters share where a corpus has more letters than codes.
+CODES, SHARED = 250, 50
 _NEW = np.int32(1 << 30)
 
 
@@ -88,9 +91,12 @@ def _automaton(text: np.ndarray, width: int) -> np.ndarray:
 def fit(texts: dict[str, list[str]]) -> Model:
     """A model from some labelled texts of each language."""
     languages = sorted(texts)
-    letters = sorted({c for some in texts.values() for t in some for c in t.lower() if c.isalpha() and ord(c) < 65536})
-    codes = {c: i + 2 for i, c in enumerate(letters[:250])}
-    width, tables, base, longest = len(codes) + 2, [], 0, 2
+    seen = Counter(c for some in texts.values() for t in some for c in t.lower() if c.isalpha() and ord(c) < 65536)
+    letters = sorted(seen, key=lambda c: (-seen[c], c))
+    # Of large scripts only the frequent letters have a code of their own; the others share the rest of the codes.
+    own = len(letters) if len(letters) <= CODES else CODES - SHARED
+    codes = {c: 2 + (i if i < own else own + ord(c) % SHARED) for i, c in enumerate(letters)}
+    width, tables, base, longest = max(codes.values(), default=1) + 1, [], 0, 2
     for language in languages:
         text = symbols("\n".join(texts[language]), codes)[:SAMPLE_ALL]
         table = _automaton(text[text != 1], width)
