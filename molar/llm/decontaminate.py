@@ -12,11 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molar.llm.common import map_text
+from molar.llm.common import keep, map_text
 from molar.llm.words import ALNUM, Words, windows, words
 
-#: Largest number of distinct windows that is sent to every task (about 100 bytes each).
-BROADCAST = 2_000_000
+#: Largest number of windows, counted once for each item that has them, that is sent to every task (about 500 bytes each).
+BROADCAST = 300_000
 
 
 def _window_text(text: bytes, found: Words, start: int, size: int) -> bytes:
@@ -49,7 +49,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFram
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
     grams = benchmark_windows(benchmark, size)
-    count, lengths = grams.agg(F.count_distinct("window"), F.collect_set("length")).first()
+    count, lengths = grams.agg(F.count("*"), F.collect_set("length")).first()
     if count > BROADCAST:
         return _find_by_join(docs, grams, lengths, kind)
     known: dict[int, dict[bytes, list[str]]] = {}
@@ -131,7 +131,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, most:
     The hit words are cut out of the text.  A document of which more than the share ``most`` of the words is
     hit goes entirely.  ``n_chars``, where there is one, follows the new text.  ``doc_id`` names one document.
     """
-    hits = find_hits(docs, benchmark, size).where("size(spans) > 0")
+    # Written first, since two Python steps in one stage need twice the worker processes, which stay on.
+    hits = keep(find_hits(docs, benchmark, size).where("size(spans) > 0"), "hits")
 
     def cut(rows):
         for doc_id, text, n_words, spans, _ in rows:
