@@ -94,7 +94,7 @@ def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, source: str) -> DataFrame:
-    """The licence notice that every document covers best, with its place in the text."""
+    """Every licence notice and whole licence text in every document, with its place."""
     return licences.scan(_table(spark, source, "documents"))
 
 

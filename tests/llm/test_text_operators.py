@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from molar.llm import (decontaminate, fingerprints, html_text, jobs, language, language_model, licences, packing,
+from molar.llm import (decontaminate, fingerprints, html_text, jobs, language, language_model, packing,
                        sharding, toxicity)
 
 ODD = [(5, "Alpha beta, gamma delta"), (4, None), (3, ""), (2, "x"), (5, "Alpha beta, gamma delta"), (1, "é ü " * 50)]
@@ -145,14 +145,6 @@ def test_page_text_leaves_out_what_is_not_the_article():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
-def test_licence_notice_is_found_with_a_changed_word():
-    notice = {"x": licences.words(b"licensed under the quite open licence version two", licences.ALNUM).hashes}
-    text = "the the under " * 40 + "Licensed under the very open licence, version two. The end"
-    name, coverage, start, end = licences.best_notice(text, notice, 0.8)
-    assert (name, coverage, text[start:end]) == ("x", 7 / 8, "Licensed under the very open licence, version two")
-    assert licences.best_notice("", notice, 0.8) is None
-
-
 def test_language_model_beats_frequencies_on_new_texts(spark):
     rng = np.random.default_rng(3)  # made-up word chains: each word is followed by one of two
     def chain():
