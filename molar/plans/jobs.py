@@ -10,15 +10,18 @@ shared checkpoint folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molar.operators import (agenda, clean, facts as FA, kpis as K, quality as Q, receivables as R, stats as M)
+from molar.operators import (agenda, clean, facts as FA, followup, kpis as K, quality as Q, receivables as R, segments,
+                             stats as M)
 from molar.plans import legacy as L, warehouse as W
 from molar.plans.clinic import Clinic
 from molar.session import shared_dir
 from molar.sources import export as E
+from molar.sources.pseudonyms import write_pseudonymous
 from molar.sources.publish import new_run_id
 from molar.sources.silver import SILVER_TABLES, load_report, read_export, table_path
 from molar.streaming import running as S
@@ -120,6 +123,15 @@ def anonymize_invoices(spark, source):
     return clean.anonymize(Clinic(spark, source).invoices, ("nif",))
 
 
+def anonymize_delivery(spark: SparkSession, source: str, secret: bytes | None = None) -> DataFrame:
+    """All exports without what identifies a patient, under codes that only the holder of ``secret`` can make again.
+
+    Pass the same secret to give a patient the same code in later deliveries; without one, a new one is drawn and forgotten.
+    """
+    tables = {t: read_export(spark, source, t) for t in SILVER_TABLES}
+    return write_pseudonymous(tables, _out(spark, f"anonymous/{new_run_id()}"), secret or secrets.token_bytes(32))
+
+
 # ---------------------------------------------------------------- dimensions and merges
 
 def dim_patient(spark, source):
@@ -332,6 +344,21 @@ def outstanding_balance(spark, source):
     return R.outstanding_balance(Clinic(spark, source).silver("cobros_silver"))
 
 
+def receivables_ageing(spark, source):
+    """Repeated rows of an export are copies of one invoice line or payment here."""
+    invoices, payments = (Clinic(spark, source).silver(t).distinct() for t in ("facturas_silver", "cobros_silver"))
+    return R.receivables_ageing(clean.clean_invoices(invoices), clean.clean_payments(payments))
+
+
+def patient_segments(spark, source):
+    return segments.patient_segments(Clinic(spark, source).invoices)
+
+
+def recall_list(spark, source):
+    c = Clinic(spark, source)
+    return followup.recall_list(c.appointments, c.patients)
+
+
 def average_ticket(spark, source):
     return K.average_ticket(Clinic(spark, source).lines)
 
