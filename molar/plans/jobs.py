@@ -15,8 +15,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molar.operators import (agenda, clean, facts as FA, followup, kpis as K, quality as Q, receivables as R, segments,
-                             stats as M)
+from molar.operators import (agenda, clean, drivers, facts as FA, followup, kpis as K, quality as Q, receivables as R,
+                             segments, stats as M)
 from molar.plans import legacy as L, warehouse as W
 from molar.plans.clinic import Clinic
 from molar.session import shared_dir
@@ -549,6 +549,11 @@ def age_revenue_regression(spark, source):
     return out
 
 
+def revenue_drivers(spark, source):
+    c = Clinic(spark, source)
+    return drivers.revenue_drivers(c.lines, c.patient_attributes, c.staff, M.median_age(c.lines, c.patient_attributes))
+
+
 # ---------------------------------------------------------------- streams
 
 def appointment_status_stream(spark, source):
