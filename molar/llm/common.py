@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import ctypes
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -12,17 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from molar.session import shared_dir
-
-
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new folder under ``spark.checkpoint.dir`` and read it back.
-
-    Cuts the lineage: a lost executor rereads the table instead of recomputing it.
-    """
-    path = f"{shared_dir(df.sparkSession)}/molar-text/{uuid.uuid4().hex}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from molar.session import keep
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:

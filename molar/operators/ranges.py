@@ -42,10 +42,9 @@ def range_number(df: DataFrame, order: Sequence[Column]) -> Column:
     key = F.struct(*[c.alias(n) for n, c in zip(names, fields)])
     wide = math.isqrt(len(points)) + 1
 
-    def literal(rows):
-        columns = [F.array(*[F.lit(row[i]) for row in rows]).cast(f"array<{field.dataType.simpleString()}>").alias(n)
-                   for i, (n, field) in enumerate(zip(names, named.schema))]
-        return F.transform(F.arrays_zip(*columns), lambda p: F.struct(*[p[n].alias(n) for n in names]))
+    def literal(rows):  # of plain values only, so that Spark makes the list once and not for every row
+        return F.array(*[F.struct(*[F.lit(v).cast(field.dataType).alias(n) for v, n, field in zip(row, names, named.schema)])
+                         for row in rows])
 
     def below(candidates):
         return F.size(F.filter(candidates, lambda p: p <= key))

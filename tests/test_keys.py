@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from molar.operators.keys import with_dense_id
+from molar.operators.ranges import range_number
 
 
 @pytest.mark.parametrize("reuse", ["true", "false"])
@@ -25,3 +26,23 @@ def test_nulls_repeats_and_empty_tables(spark):
     got = sorted(map(tuple, with_dense_id(rows, "key").collect()))
     assert got == [(1, "a", None), (2, "a", None), (3, "b", 1), (4, None, 2), (5, None, None)]
     assert with_dense_id(rows.limit(0), "key").collect() == []
+
+
+def test_split_points_cost_nothing_per_row(spark):
+    """The work for a row must not grow with the number of ranges."""
+    rows = spark.range(100_000).select("id", F.lit("x").alias("other"))
+    plan = with_dense_id(rows, "key")._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
+    ranged = rows.select(range_number(rows, [F.col("id")]).alias("range"))
+    plan = ranged._jdf.queryExecution().optimizedPlan().toString()
+    assert "filter(" in plan and "transform(" not in plan and "arrays_zip(" not in plan
+    assert ranged.distinct().count() > 8
+
+
+def test_equal_rows_fill_several_ranges(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("molar.operators.keys.keep", lambda df, name: written.append(df.persist()) or written[-1])
+    equal = spark.range(50_000, numPartitions=8).select(F.lit("same").alias("x"))
+    assert with_dense_id(equal, "key").agg(F.countDistinct("key"), F.max("key")).first() == (50_000, 50_000)
+    assert written[0].select("__range").distinct().count() > 1
+    written[0].unpersist()
