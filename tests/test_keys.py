@@ -2,6 +2,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from molar.operators.dimensions import merge_appointments
 from molar.operators.keys import with_dense_id
 from molar.operators.ranges import range_number
 
@@ -46,3 +47,14 @@ def test_equal_rows_fill_several_ranges(spark, monkeypatch):
     assert with_dense_id(equal, "key").agg(F.countDistinct("key"), F.max("key")).first() == (50_000, 50_000)
     assert written[0].select("__range").distinct().count() > 1
     written[0].unpersist()
+
+
+def test_appointments_shuffle_only_columns_they_keep(spark, monkeypatch):
+    """Notes and phone numbers count for telling appointments apart, but only within their digest."""
+    names = ["fecha_cita", "estado", "paciente", "profesional", "tratamiento", "telefono", "observacion"]
+    visits = spark.range(3).select(*[F.lit("x").alias(c) for c in names[:-1]], F.col("id").cast("string").alias(names[-1]))
+    assert merge_appointments(visits.union(visits)).select("huella").distinct().count() == 6
+    monkeypatch.setattr("molar.operators.keys.keep", lambda df, name: df)
+    plan = merge_appointments(visits)._jdf.queryExecution().analyzed().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line and "__copies" in line]
+    assert grouped and not any("observacion" in line for line in grouped)
