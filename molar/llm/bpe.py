@@ -15,7 +15,6 @@ import json
 import re
 import uuid
 from array import array
-from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molar.llm.common import keep, map_text, write_bytes
+from molar.llm.common import blocks, keep, map_text, write_bytes
 from molar.llm.lexicon import Lexicon, compile_lexicon
 from molar.session import shared_dir
 
@@ -145,17 +144,6 @@ def frequent_words(docs: DataFrame, limit: int = WORDS) -> list[str]:
     return [] if least is None else [row.word for row in words.where(F.col("level") >= least).select("word").collect()]
 
 
-def _blocks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
-    block, size = [], 0
-    for row in rows:
-        block.append(row)
-        size += 256 + len(row[-1] or "")
-        if size >= BLOCK:
-            yield block
-            block, size = [], 0
-    yield block
-
-
 def encode(docs: DataFrame, tokenizer: str, words: int = WORDS, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: ``doc_id, ids``, in any order, and with ``decoded`` the ``text`` they stand for.
 
@@ -172,7 +160,7 @@ def encode(docs: DataFrame, tokenizer: str, words: int = WORDS, decoded: bool =
     def each(rows):
         exact, frequent = merges(tokenizer), Lexicon(SparkFiles.get(name))
         known, held = {}, 0
-        for block in _blocks(rows):
+        for block in blocks(rows, BLOCK):
             texts = [(text or "").replace("\n", " ").split(" ") for _, text in block]
             if held > KNOWN:
                 known, held = {}, 0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,18 @@ def give_back() -> None:
         trim(0)
 
 
+def blocks(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
+    """Runs of rows whose last values, texts or None, have about ``size`` characters together; the last may be empty."""
+    block, held = [], 0
+    for row in rows:
+        block.append(row)
+        held += 256 + len(row[-1] or "")
+        if held >= size:
+            yield block
+            block, held = [], 0
+    yield block
+
+
 def map_text(df: DataFrame, each: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str,
              rows: int = 4096) -> DataFrame:
     """Run ``each`` over a partition's rows as tuples and collect its tuples under ``schema``.

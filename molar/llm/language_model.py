@@ -3,9 +3,9 @@
 A word's probability is that of its class times that of the word in its class.  The most frequent words have classes
 of ``WIDTH`` words with a softmax of their own; less frequent ones share classes by rank, where they
 count by frequency; all others, with words never seen, form the last class.  The recurrent state runs
-on through a whole document, window after window, and starts anew with each document.  A first network comes from a small
-sample; groups of documents, a fixed share of the whole corpus, then train it further side by side, and the mean of
-their weights is the model.
+on through a whole document, window after window, and starts anew with each document.  A few documents give a first
+network to start from.  Then all documents, dealt into groups, train it further side by side, and the mean of the groups'
+weights is the model.
 """
 
 from __future__ import annotations
@@ -22,12 +22,14 @@ from molar.llm.words import words
 
 #: Frequent words with a softmax, words in a class, classes of less frequent words, and words known to every task.
 FREQUENT, WIDTH, BANDS, TABLE = 1024, 32, 8, 100_000
-#: Units, lanes and steps of a training window, passes over the first sample, and documents in it and in a later group.
-UNITS, LANES, STEPS, PASSES, SAMPLE = 24, 32, 20, 3, 1200
+#: Units, steps of a training window, passes over the first sample, and documents in it.
+UNITS, STEPS, PASSES, SAMPLE = 24, 20, 3, 1200
+#: Fewest and most lanes of a training window; between them, a pass has about this many windows.
+LANES, WIDEST, WINDOWS = 32, 256, 900
 #: Tokens, repeated ones included, that the first network should at least read.
 ENOUGH = 400_000
-#: One in so many training documents trains the network further, and the rate of that.
-SHARE, RATE = 20, 0.002
+#: Tokens in a group of documents that trains the network further, and the rate of that.
+GROUP, RATE = 4_000_000, 0.002
 #: Texts scored side by side, and tokens gathered for it.
 SIDE, GATHER = 256, 3_000_000
 #: Stands for a document's end.
@@ -181,11 +183,12 @@ def train(start: Network, texts: list[np.ndarray], passes: int = PASSES, fastest
         stream = np.concatenate([texts[i] for i in rng.permutation(len(texts))])
         starts = np.ones(len(stream), dtype=bool)
         starts[1:] = stream[:-1] == texts[0][-1]  # every text ends with the same token
-        width = len(stream) // LANES
+        count = int(np.clip(len(stream) // (STEPS * WINDOWS), LANES, WIDEST))
+        width = len(stream) // count
         if width < 2:
             break
-        lanes, fresh = stream[:width * LANES].reshape(LANES, width).T, starts[:width * LANES].reshape(LANES, width).T
-        state = np.zeros((LANES, UNITS), dtype=np.float32)
+        lanes, fresh = (np.ascontiguousarray(x[:width * count].reshape(count, width).T) for x in (stream, starts))
+        state = np.zeros((count, UNITS), dtype=np.float32)
         for low in range(0, width, STEPS):
             turn += 1
             rate = fastest * (1 - step / passes) + 0.0005
@@ -202,18 +205,22 @@ def _update(net, moments, codes, fresh, state, turn, rate) -> np.ndarray:
         state, note = _step(net, code, state)
         notes.append(note)
     _, back, outputs = _outputs(net, np.concatenate(before), codes.ravel(), gradient=True)
-    back = back.reshape(len(codes), LANES, UNITS)
-    inputs, recurrent = np.zeros_like(net.inputs), np.zeros_like(net.recurrent)
-    flow = np.zeros_like(state)
+    back = back.reshape(*codes.shape, UNITS)
+    recurrent = np.zeros_like(net.recurrent)
+    flow, own = np.zeros_like(state), np.empty((*codes.shape, 3 * UNITS), dtype=np.float32)
     for t in range(len(codes) - 1, -1, -1):
         past, keeps, resets, new, reach = notes[t]
         d_keeps = flow * (past - new) * keeps * (1 - keeps)
         d_new = flow * (1 - keeps) * (1 - new * new)
         d_resets = d_new * reach * resets * (1 - resets)
-        np.add.at(inputs, codes[t], np.hstack([d_keeps, d_resets, d_new]))
+        np.concatenate([d_keeps, d_resets, d_new], axis=1, out=own[t])
         d_past = np.hstack([d_keeps, d_resets, d_new * resets])
         recurrent += past.T @ d_past
         flow = (flow * keeps + d_past @ net.recurrent.T + back[t]) * ~fresh[t][:, None]
+    order = np.argsort(codes, axis=None, kind="stable")
+    found, first = np.unique(codes.ravel()[order], return_index=True)
+    inputs = np.zeros_like(net.inputs)
+    inputs[found] = np.add.reduceat(own.reshape(-1, 3 * UNITS)[order], first)
     for p, g, (mean, square) in zip(net, [inputs, recurrent, *outputs], moments):  # Adam
         g = g / codes.size * min(1.0, 5.0 / (np.sqrt((g * g).sum()) / codes.size + 1e-9))
         mean += 0.1 * (g - mean)
@@ -222,25 +229,29 @@ def _update(net, moments, codes, fresh, state, turn, rate) -> np.ndarray:
     return state
 
 
-def train_on_share(net: Network, training: DataFrame, table: Table) -> Network:
-    """The mean of networks that each train ``net`` further on a group of documents.
+def train_on_all(net: Network, training: DataFrame, table: Table) -> Network:
+    """The mean of networks that each train ``net`` further on a group of documents; every document is in one group.
 
-    One in ``SHARE`` documents takes part, so the work grows with the corpus; a group holds about ``SAMPLE`` documents.
-    Spark averages the weights, and only their mean comes back.
+    Only the documents' codes, two bytes a token, are dealt into groups.  Spark averages the weights, and only their
+    mean comes back.
     """
     spark = training.sparkSession
-    draw = F.xxhash64("doc_id", "text")
-    chosen = keep(training.where(F.pmod(draw, F.lit(SHARE)) == 0).select("text", draw.alias("draw")), "share")
-    groups = chosen.count() // SAMPLE + 1
+    groups = table.total // GROUP + 1
     shared = spark.sparkContext.broadcast((net, table))
 
+    def code(rows):
+        table = shared.value[1]
+        for number, text in rows:
+            yield number, codes_of(tokens(text), table).astype("<u2").tobytes()
+
     def group(rows: pa.Table) -> pa.Table:
-        net, table = shared.value
-        texts = [codes_of(tokens(text), table) for text in rows["text"].to_pylist()]
-        weights = np.concatenate([p.ravel() for p in train(net, texts, 1, RATE)]).astype(np.float64)
+        texts = [np.frombuffer(codes, dtype="<u2").astype(np.int32) for codes in rows["codes"].to_pylist()]
+        weights = np.concatenate([p.ravel() for p in train(shared.value[0], texts, 1, RATE)]).astype(np.float64)
         return pa.table({"place": np.arange(len(weights), dtype=np.int32), "weight": weights})
 
-    found = (chosen.groupBy(F.pmod(F.xxhash64("draw"), F.lit(groups))).applyInArrow(group, "place int, weight double")
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
+    coded = map_text(training.select(number.alias("number"), "text"), code, "number long, codes binary")
+    found = (coded.groupBy("number").applyInArrow(group, "place int, weight double")
              .groupBy("place").agg(F.avg("weight").alias("weight")).toArrow())
     if not found.num_rows:
         return net
@@ -289,7 +300,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.  Tokens are words between white space, A-Z
     lower-cased, and one end; null texts have only the end.  ``base_score`` uses the words' frequencies alone.
-    Counts cover all of ``training``; the network learns from ``SAMPLE`` of its documents and then from one in ``SHARE``.
+    Counts and the network come from all of ``training``; ``SAMPLE`` of its documents only give the network its start.
     """
     spark = docs.sparkSession
     counts = keep(count_tokens(training), "counts")
@@ -299,7 +310,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     coded = [codes_of(tokens(row.text), table) for row in sample]
     # A small sample is read more often, up to ten times as many passes.
     passes = int(np.clip(ENOUGH // max(1, sum(map(len, coded))), PASSES, 10 * PASSES))
-    net = train_on_share(train(begin(coded), coded, passes), training, table)
+    net = train_on_all(train(begin(coded), coded, passes), training, table)
     shared = spark.sparkContext.broadcast((table, net))
     # In the last class unseen words get the share of words seen once, these that of words seen twice (Good and Turing's
     # estimate), and others count by frequency.

@@ -14,15 +14,18 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molar.llm.common import keep, map_text
+from molar.llm.common import blocks, keep, map_text
 
 #: Pieces packed together in one task.
 GROUP = 8192
 #: Bytes of words and their token ids that a worker process remembers, and about what each takes besides its letters.
 CACHE, EACH = 128 << 20, 300
+#: Characters of text whose words are looked up together.
+BLOCK = 1 << 22
 
 
 class WordTokens:
@@ -36,8 +39,17 @@ class WordTokens:
         from tokenizers import Tokenizer
         self.tokenizer, self.known, self.held = Tokenizer.from_file(path), {"": b""}, 0
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text.  Each word is looked up once, however often the texts have it."""
+        parts = pc.split_pattern(pa.array([text.replace("\n", " ") for text in texts], pa.string()), " ")
+        words = parts.flatten().dictionary_encode()
+        ids = pa.array(self._ids(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        _, places, data = ids.buffers()
+        ends = np.frombuffer(places, dtype="<i4")[ids.offset:][parts.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[low:high]) for low, high in zip(ends, ends[1:])]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
         fresh = set(words).difference(self.known)
         if fresh:
             if self.held > CACHE:
@@ -50,7 +62,7 @@ class WordTokens:
             found = self.tokenizer.encode_batch_fast(bare, add_special_tokens=False)
             self.known.update(zip(bare, (np.array(x.ids, dtype="<u4").tobytes() for x in found)))
             self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in fresh.difference(self.known))
-        return b"".join(map(self.known.__getitem__, words))
+        return [*map(self.known.__getitem__, words)]
 
 
 @cache
@@ -71,11 +83,12 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int = 1) -> Data
 
     def each(rows):
         tokens = word_tokens(tokenizer)
-        for doc_id, text in rows:
-            ids = tokens.encode(text or "") + last
-            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[at:at + 4 * capacity]
-                yield doc_id, piece, at // 4, len(part) // 4, part
+        for block in blocks(rows, BLOCK):
+            for (doc_id, _), ids in zip(block, tokens.encode([text or "" for _, text in block])):
+                ids += last
+                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                    part = ids[at:at + 4 * capacity]
+                    yield doc_id, piece, at // 4, len(part) // 4, part
 
     return map_text(docs.select("doc_id", "text"), each,
                     f"doc_id {kind}, piece int, start long, length long, ids binary")
