@@ -8,7 +8,7 @@ from molar.llm import language_model
 
 
 def test_learned_and_new_texts_beat_frequencies(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "SHARE", 2)  # several groups train side by side
+    monkeypatch.setattr(language_model, "GROUP", 4000)  # several groups train side by side
     monkeypatch.setattr(language_model, "SAMPLE", 120)
     rng = np.random.default_rng(4)
     # Words of one of two kinds, and a word that occurs once or twice.
@@ -26,6 +26,17 @@ def test_learned_and_new_texts_beat_frequencies(spark, monkeypatch):
     assert np.isfinite(got.score).all() and got.score.max() < 0
 
 
+def test_every_document_trains_the_network(spark):
+    text = " ".join(f"w{i % 7}" for i in range(60))  # equal texts, so that their order does not matter
+    docs = spark.createDataFrame([(i, text) for i in range(40)], "doc_id long, text string")
+    table = language_model.build_table(language_model.count_tokens(docs))
+    coded = [language_model.codes_of(language_model.tokens(text), table)] * 40
+    start = language_model.begin(coded)
+    got, whole = language_model.train_on_all(start, docs, table), language_model.train(start, coded, 1, language_model.RATE)
+    assert all(np.allclose(a, b, atol=1e-4) for a, b in zip(got, whole))
+    assert not np.allclose(got.inputs, start.inputs, atol=1e-4)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "new words"), (2, None)], "doc_id long, text string")
     got = language_model.score_documents(docs, docs.limit(0)).toPandas()
