@@ -39,7 +39,10 @@ class WordTokens:
         from tokenizers import Tokenizer
         self.tokenizer, self.known, self.held = Tokenizer.from_file(path), {"": b""}, 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, text: str) -> bytes:
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of every text.  Each word is looked up once, however often the texts have it."""
         parts = pc.split_pattern(pa.array([text.replace("\n", " ") for text in texts], pa.string()), " ")
         words = parts.flatten().dictionary_encode()
@@ -84,7 +87,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int = 1) -> Data
     def each(rows):
         tokens = word_tokens(tokenizer)
         for block in blocks(rows, BLOCK):
-            for (doc_id, _), ids in zip(block, tokens.encode([text or "" for _, text in block])):
+            for (doc_id, _), ids in zip(block, tokens.encode_all([text or "" for _, text in block])):
                 ids += last
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
